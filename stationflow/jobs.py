@@ -13,9 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import indicators, latest, ranking, rollups
-from stationflow.session import ensure_utc
-from stationflow.sources.tables import read_snapshots
+from stationflow.operators import (
+    approx, clustering, forecasting, geo, indicators, latest, profiles, ranking, rollups, sequences, topic,
+)
+from stationflow.session import ensure_utc, shared_root
+from stationflow.sources.tables import read_messages, read_offsets, read_snapshots
 
 AS_OF = "2026-04-02 18:00:00"
 DAY_START = "2026-04-01 18:05:00"
@@ -108,3 +110,191 @@ def ranking_backfill_runs(spark: SparkSession, data_dir: str, day_start=DAY_STAR
     """Ranking runs every 5 minutes over one day (pure)."""
     return ranking.ranking_runs(_snapshots(spark, data_dir), day_start,
                                 dt.timedelta(minutes=5), count)
+
+
+# --- sequences ----------------------------------------------------------------
+
+def empty_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes during which a station had no bikes."""
+    return sequences.empty_episodes(_snapshots(spark, data_dir))
+
+
+def saturated_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes during which a station had no free dock."""
+    return sequences.saturated_episodes(_snapshots(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a station's operating status."""
+    return sequences.status_transitions(_snapshots(spark, data_dir))
+
+
+def station_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily arrivals and departures per station."""
+    return sequences.station_turnover(_snapshots(spark, data_dir))
+
+
+def network_flow_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide hourly arrivals and departures."""
+    return sequences.network_flow_hourly(_snapshots(spark, data_dir))
+
+
+def collection_gaps(spark: SparkSession, data_dir: str, threshold_minutes: int = 10) -> DataFrame:
+    """Intervals in which a station went unobserved for longer than the threshold."""
+    return sequences.collection_gaps(_snapshots(spark, data_dir), dt.timedelta(minutes=threshold_minutes))
+
+
+def stuck_readings(spark: SparkSession, data_dir: str, min_hours: float = 6) -> DataFrame:
+    """Runs of frozen readings lasting at least `min_hours`."""
+    return sequences.stuck_readings(_snapshots(spark, data_dir), dt.timedelta(hours=min_hours))
+
+
+def station_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned history of name, capacity and coordinates per station."""
+    return sequences.station_attribute_history(_snapshots(spark, data_dir))
+
+
+def availability_by_5min(spark: SparkSession, data_dir: str, start="2026-04-02 06:00:00",
+                         end="2026-04-02 18:00:00") -> DataFrame:
+    """5-minute availability series per station, last reading carried forward."""
+    return sequences.availability_grid(_snapshots(spark, data_dir), start, end)
+
+
+# --- profiles and audits --------------------------------------------------------
+
+def occupancy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly distribution of occupancy in tenths."""
+    return profiles.occupancy_histogram(_snapshots(spark, data_dir))
+
+
+def station_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of serviceable snapshots per station."""
+    return profiles.station_service_level(_snapshots(spark, data_dir))
+
+
+def electric_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily electric share of bikes on offer per station."""
+    return profiles.electric_share_daily(_snapshots(spark, data_dir))
+
+
+def station_lifecycle(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """First and last report, active days and current capacity per station."""
+    return profiles.station_lifecycle(_snapshots(spark, data_dir), as_of)
+
+
+def station_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station codes seen under more than one name."""
+    return profiles.station_renames(_snapshots(spark, data_dir))
+
+
+def late_loaded_snapshots(spark: SparkSession, data_dir: str, threshold_minutes: int = 15) -> DataFrame:
+    """Load delay per collection day."""
+    return profiles.late_loaded_snapshots(_snapshots(spark, data_dir), dt.timedelta(minutes=threshold_minutes))
+
+
+def cycle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations reporting per minute against all stations known so far."""
+    return profiles.cycle_coverage(_snapshots(spark, data_dir))
+
+
+def report_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly profile of the age of the stations' own reports."""
+    return profiles.report_lag_profile(_snapshots(spark, data_dir))
+
+
+def count_inconsistencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, snapshots whose counts contradict each other."""
+    return profiles.count_inconsistencies(_snapshots(spark, data_dir))
+
+
+def station_hour_heatmap(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per-station weekday x hour occupancy and bikes over 30 days."""
+    return profiles.station_hour_heatmap(_snapshots(spark, data_dir), as_of)
+
+
+def station_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fullest and emptiest hour of day per station."""
+    return profiles.station_peak_hours(_snapshots(spark, data_dir))
+
+
+def daily_top_saturated(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per day, the ten stations with the highest mean occupancy."""
+    return profiles.daily_top_saturated(_snapshots(spark, data_dir), n)
+
+
+def daily_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day moves of each station's daily saturation rank."""
+    return profiles.daily_rank_changes(_snapshots(spark, data_dir))
+
+
+def history_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows breaking a table rule or derivation."""
+    return profiles.history_constraint_violations(_snapshots(spark, data_dir))
+
+
+def occupancy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-hours far from the same weekday-and-hour baseline."""
+    return profiles.occupancy_anomalies(_snapshots(spark, data_dir))
+
+
+def rebalancing_pairs(spark: SparkSession, data_dir: str, as_of=AS_OF, radius_m: float = 1500.0) -> DataFrame:
+    """Saturated stations paired with nearby empty ones."""
+    return geo.rebalancing_pairs(_snapshots(spark, data_dir), as_of, radius_m)
+
+
+# --- sketches -------------------------------------------------------------------
+
+def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stations reporting per hour."""
+    return approx.approx_distinct_stations_hourly(_snapshots(spark, data_dir))
+
+
+def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate hourly occupancy percentiles."""
+    return approx.approx_occupancy_quantiles(_snapshots(spark, data_dir))
+
+
+def approx_station_bikes_quantiles(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Approximate median and 90th percentile of bikes per station over 7 days."""
+    return approx.approx_station_bikes_quantiles(_snapshots(spark, data_dir), as_of)
+
+
+def approx_frequent_message_keys(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
+    """Stations sending the most topic records."""
+    ensure_utc(spark)
+    return topic.frequent_message_keys(read_messages(spark, data_dir), support)
+
+
+# --- topic ----------------------------------------------------------------------
+
+def topic_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, keys and bytes published per minute and partition."""
+    ensure_utc(spark)
+    return topic.topic_rate_per_minute(read_messages(spark, data_dir))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer group trails the end of each partition."""
+    ensure_utc(spark)
+    return topic.consumer_lag(read_messages(spark, data_dir), read_offsets(spark, data_dir))
+
+
+# --- models ---------------------------------------------------------------------
+
+CUTOFF = "2026-03-26 00:00:00"
+
+
+def station_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Four usage types of stations by their 24-hour occupancy profile."""
+    shared_root(spark)
+    return clustering.station_usage_clusters(_snapshots(spark, data_dir), k)
+
+
+def forecast_bikes_next_hour(spark: SparkSession, data_dir: str, cutoff=CUTOFF) -> DataFrame:
+    """Bikes one hour ahead per station."""
+    return forecasting.forecast_bikes(_snapshots(spark, data_dir), cutoff)
+
+
+def empty_risk_next_hour(spark: SparkSession, data_dir: str, cutoff=CUTOFF) -> DataFrame:
+    """Probability that a station is empty one hour ahead."""
+    return forecasting.empty_risk(_snapshots(spark, data_dir), cutoff)
