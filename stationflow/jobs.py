@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.operators import (
     approx, clustering, forecasting, geo, indicators, latest, profiles, ranking, rollups, sequences, topic,
@@ -298,3 +299,168 @@ def forecast_bikes_next_hour(spark: SparkSession, data_dir: str, cutoff=CUTOFF)
 def empty_risk_next_hour(spark: SparkSession, data_dir: str, cutoff=CUTOFF) -> DataFrame:
     """Probability that a station is empty one hour ahead."""
     return forecasting.empty_risk(_snapshots(spark, data_dir), cutoff)
+
+
+# --- loads ----------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, data_dir: str, name: str):
+    from stationflow.plans.warehouse import Warehouse
+    from stationflow.session import new_run_folder
+    from stationflow.sources.tables import SNAPSHOTS, table_path
+    ensure_utc(spark)
+    return Warehouse(spark, new_run_folder(spark, name), seed_history=table_path(data_dir, SNAPSHOTS))
+
+
+def _loaded_at():
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
+def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic record the load rejects, with all its reasons."""
+    from stationflow.operators.loader import rejected
+    from stationflow.plans.ingest import QUARANTINE_COLUMNS, decode_records
+    ensure_utc(spark)
+    return rejected(decode_records(read_messages(spark, data_dir))).select(*QUARANTINE_COLUMNS)
+
+
+def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """received / inserted / duplicate / rejected of one load of the whole topic."""
+    from stationflow.plans.ingest import decode_records, load_records
+    ensure_utc(spark)
+    decoded = decode_records(read_messages(spark, data_dir))
+    stamp = F.current_timestamp()
+    return load_records(decoded, read_snapshots(spark, data_dir), stamp).counts
+
+
+def ingest_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole topic into a warehouse seeded with the stored history.
+
+    Writes history, latest state, quarantine, run counts and read positions
+    under the shared folder; returns the rows the load appended.
+    """
+    from stationflow.plans.ingest import ingest, inserted_by
+    wh = _warehouse(spark, data_dir, "ingest")
+    loaded_at = _loaded_at()
+    ingest(wh, read_messages(spark, data_dir), loaded_at)
+    return inserted_by(wh, loaded_at)
+
+
+def resume_ingest_from_offsets(spark: SparkSession, data_dir: str, group_id: str = "dag-ingest") -> DataFrame:
+    """Load only the records a consumer group has not committed yet; returns appended rows."""
+    from stationflow.plans.ingest import ingest, inserted_by, records_after_offsets
+    wh = _warehouse(spark, data_dir, "resume")
+    loaded_at = _loaded_at()
+    todo = records_after_offsets(read_messages(spark, data_dir), read_offsets(spark, data_dir), group_id)
+    ingest(wh, todo, loaded_at)
+    return inserted_by(wh, loaded_at)
+
+
+def upsert_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state after merging all accepted topic records into the stored state."""
+    from stationflow.operators import loader
+    from stationflow.plans.ingest import decode_records
+    wh = _warehouse(spark, data_dir, "latest")
+    decoded = decode_records(read_messages(spark, data_dir))
+    stamp = F.lit(_loaded_at().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    accepted = loader.enrich(loader.accepted(decoded), stamp)
+    current = loader.latest_from_history(read_snapshots(spark, data_dir))
+    wh.publish_latest(loader.merge_latest(current, accepted, stamp), 1)
+    return wh.latest()
+
+
+def collect_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed station messages from the landed API pages."""
+    from stationflow.sources.pages import collect_station_pages as collect
+    from stationflow.sources.tables import read_pages
+    ensure_utc(spark)
+    return collect(read_pages(spark, data_dir))
+
+
+def load_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed pages straight into a warehouse seeded with the history; returns appended rows."""
+    from stationflow.plans.ingest import ingest_pages, inserted_by
+    from stationflow.sources.tables import read_pages
+    wh = _warehouse(spark, data_dir, "pages")
+    loaded_at = _loaded_at()
+    ingest_pages(wh, read_pages(spark, data_dir), loaded_at)
+    return inserted_by(wh, loaded_at)
+
+
+# --- refresh --------------------------------------------------------------------
+
+def _seed_pending(wh) -> None:
+    """Mark every collection date of the seed history as pending (an initial build)."""
+    dates = (wh.history().select(F.to_date("collected_at").alias("collected_date")).distinct()
+             .withColumn("load_id", F.lit(0).cast("long")))
+    wh.append("pending", dates)
+
+
+def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rollup table, built date partition by date partition; returns the table."""
+    from stationflow.plans.refresh import refresh_rollups
+    from stationflow.operators.rollups import HOURLY_COLUMNS
+    wh = _warehouse(spark, data_dir, "hourly")
+    _seed_pending(wh)
+    refresh_rollups(wh)
+    return wh.table("hourly").select(*HOURLY_COLUMNS)
+
+
+def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rollup table, built date partition by date partition; returns the table."""
+    from stationflow.plans.refresh import refresh_rollups
+    from stationflow.operators.rollups import DAILY_COLUMNS
+    wh = _warehouse(spark, data_dir, "daily")
+    _seed_pending(wh)
+    refresh_rollups(wh)
+    return wh.table("daily").select(*DAILY_COLUMNS)
+
+
+def data_quality_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Warn-only checks: bikes above capacity and recent data, over the last 10 minutes."""
+    from stationflow.operators import quality
+    checks = quality.data_quality_checks(_snapshots(spark, data_dir), as_of)
+    rows = checks.collect()
+    quality.log_warnings(rows)
+    return spark.createDataFrame(rows, checks.schema)
+
+
+def refresh_cycle(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rollups, ranking run and quality checks at one as_of; returns the checks."""
+    from stationflow.plans.refresh import refresh_cycle as cycle
+    wh = _warehouse(spark, data_dir, "cycle")
+    _seed_pending(wh)
+    return cycle(wh, as_of)
+
+
+def ranking_backfill(spark: SparkSession, data_dir: str, day_start=DAY_START, count: int = 288) -> DataFrame:
+    """Ranking history as if a run had been computed every 5 minutes over one day."""
+    from stationflow.plans.refresh import write_ranking_history
+    from stationflow.operators.ranking import RANKING_COLUMNS
+    wh = _warehouse(spark, data_dir, "backfill")
+    runs = ranking.ranking_runs(wh.history(), day_start, dt.timedelta(minutes=5), count)
+    write_ranking_history(wh, runs)
+    return wh.table("ranking").select(*RANKING_COLUMNS)
+
+
+# --- maintenance ----------------------------------------------------------------
+
+def rebuild_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the history partitioned by date and sorted for station lookups; returns it."""
+    from stationflow.plans.maintenance import rewrite_history
+    from stationflow.schemas import SNAPSHOT_COLUMNS
+    from stationflow.session import new_run_folder
+    target = new_run_folder(spark, "history")
+    rewrite_history(_snapshots(spark, data_dir), target)
+    return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS, "collected_date")
+
+
+def unify_status_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History with one spelling of the closed status."""
+    from stationflow.plans.maintenance import unify_status_rows
+    return unify_status_rows(_snapshots(spark, data_dir))
+
+
+def replay_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored snapshots as keyed station messages."""
+    from stationflow.plans.maintenance import replay_messages
+    return replay_messages(_snapshots(spark, data_dir))
