@@ -464,3 +464,93 @@ def replay_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored snapshots as keyed station messages."""
     from stationflow.plans.maintenance import replay_messages
     return replay_messages(_snapshots(spark, data_dir))
+
+
+# --- streams --------------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, data_dir: str, name: str):
+    from stationflow.plans.warehouse import Warehouse
+    from stationflow.session import new_run_folder
+    ensure_utc(spark)
+    root = new_run_folder(spark, name)
+    return Warehouse(spark, root), root + "/_checkpoint"
+
+
+def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load as a stream over the landed topic; returns the rows it appended.
+
+    The history starts from the stored snapshot table; the stream drains
+    what is available and stops (availableNow), resuming from its checkpoint
+    when started again.
+    """
+    from stationflow.plans.warehouse import Warehouse
+    from stationflow.session import new_run_folder
+    from stationflow.sources.tables import MESSAGES, SNAPSHOTS, table_path
+    from stationflow.streaming import ingest_stream, sources
+    from stationflow.schemas import SNAPSHOT_COLUMNS
+    ensure_utc(spark)
+    root = new_run_folder(spark, "ingest-stream")
+    wh = Warehouse(spark, root, seed_history=table_path(data_dir, SNAPSHOTS))
+    stream = sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
+    ingest_stream.start_ingest_stream(wh, stream, root + "/_checkpoint").awaitTermination()
+    return wh.own_history().select(*SNAPSHOT_COLUMNS)
+
+
+def ingest_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of received, inserted, duplicate and rejected records of the streamed load."""
+    from stationflow.plans.warehouse import Warehouse
+    from stationflow.session import new_run_folder
+    from stationflow.sources.tables import MESSAGES, SNAPSHOTS, table_path
+    from stationflow.streaming import ingest_stream, sources
+    ensure_utc(spark)
+    root = new_run_folder(spark, "counts-stream")
+    wh = Warehouse(spark, root, seed_history=table_path(data_dir, SNAPSHOTS))
+    stream = sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
+    ingest_stream.start_ingest_stream(wh, stream, root + "/_checkpoint").awaitTermination()
+    return ingest_stream.stream_totals(wh)
+
+
+def _snapshot_stream(spark: SparkSession, data_dir: str):
+    from stationflow.sources.tables import SNAPSHOTS, table_path
+    from stationflow.streaming import sources
+    return sources.landed_snapshots(spark, table_path(data_dir, SNAPSHOTS), max_files_per_trigger=1)
+
+
+def hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rollup kept current from the snapshot stream."""
+    from stationflow.streaming import monitors
+    wh, ck = _stream_run(spark, data_dir, "hourly-stream")
+    monitors.start_hourly_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
+    return monitors.hourly_result(wh)
+
+
+def latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state per station kept current from the snapshot stream."""
+    from stationflow.streaming import monitors
+    wh, ck = _stream_run(spark, data_dir, "latest-stream")
+    monitors.start_latest_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
+    return wh.latest()
+
+
+def network_overview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network overview after the last batch of the snapshot stream."""
+    from stationflow.streaming import monitors
+    wh, ck = _stream_run(spark, data_dir, "overview-stream")
+    monitors.start_overview_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
+    return monitors.overview_result(wh)
+
+
+def freshness_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-minute windows without any snapshot, from the snapshot stream."""
+    from stationflow.streaming import monitors
+    wh, ck = _stream_run(spark, data_dir, "freshness-stream")
+    monitors.start_freshness_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
+    return monitors.freshness_result(wh)
+
+
+def saturation_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saturated / cleared events per station from the snapshot stream."""
+    from stationflow.streaming import monitors
+    wh, ck = _stream_run(spark, data_dir, "saturation-stream")
+    monitors.start_saturation_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
+    return monitors.saturation_result(wh)

@@ -65,9 +65,14 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def append_history(self, rows: DataFrame) -> None:
-        """Append snapshot rows, few files per date, ordered for station lookups."""
-        (rows.select(*SNAPSHOT_COLUMNS).withColumn("collected_date", F.to_date("collected_at"))
+    def append_history(self, rows: DataFrame, load_id: int = 0) -> None:
+        """Append snapshot rows, few files per date, ordered for station lookups.
+
+        Rows carry the id of the load that stored them, so a load can count
+        what it stored even when it is replayed after a crash.
+        """
+        (rows.select(*SNAPSHOT_COLUMNS).withColumn("load_id", F.lit(load_id).cast("long"))
+         .withColumn("collected_date", F.to_date("collected_at"))
          .repartition("collected_date")
          .sortWithinPartitions("collected_date", "station_code", "collected_at")
          .write.mode("append").partitionBy("collected_date").parquet(self.path("history")))
