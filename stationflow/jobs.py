@@ -395,13 +395,21 @@ def _seed_pending(wh) -> None:
     wh.append("pending", dates)
 
 
+def _history_dates(wh) -> list:
+    """Collection dates present in the history (one small row per date)."""
+    return [r[0] for r in wh.history().select(F.to_date("collected_at")).distinct().collect()]
+
+
 def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly rollup table, built date partition by date partition; returns the table."""
+    """Hourly rollup table, built date partition by date partition; returns the table.
+
+    Over a stored history every date counts as touched (an initial build);
+    after a load only the pending dates are refreshed (``plans.refresh``).
+    """
     from stationflow.plans.refresh import refresh_rollups
     from stationflow.operators.rollups import HOURLY_COLUMNS
     wh = _warehouse(spark, data_dir, "hourly")
-    _seed_pending(wh)
-    refresh_rollups(wh)
+    refresh_rollups(wh, _history_dates(wh), tables=("hourly",))
     return wh.table("hourly").select(*HOURLY_COLUMNS)
 
 
@@ -410,8 +418,7 @@ def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     from stationflow.plans.refresh import refresh_rollups
     from stationflow.operators.rollups import DAILY_COLUMNS
     wh = _warehouse(spark, data_dir, "daily")
-    _seed_pending(wh)
-    refresh_rollups(wh)
+    refresh_rollups(wh, _history_dates(wh), tables=("daily",))
     return wh.table("daily").select(*DAILY_COLUMNS)
 
 

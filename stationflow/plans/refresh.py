@@ -31,8 +31,9 @@ def pending_dates(warehouse: Warehouse) -> tuple[list, list]:
     return sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
 
 
-def refresh_rollups(warehouse: Warehouse, dates: list | None = None) -> list:
-    """Recompute hourly and daily rollups for `dates` (default: the pending ones)."""
+def refresh_rollups(warehouse: Warehouse, dates: list | None = None,
+                    tables: tuple = ("hourly", "daily")) -> list:
+    """Recompute the rollups in `tables` for `dates` (default: the pending ones)."""
     load_ids = []
     if dates is None:
         dates, load_ids = pending_dates(warehouse)
@@ -44,10 +45,12 @@ def refresh_rollups(warehouse: Warehouse, dates: list | None = None) -> list:
     rows = (history.filter((F.col("collected_at") >= F.lit(str(lo)).cast("timestamp")) &
                            (F.col("collected_at") < F.lit(str(hi)).cast("timestamp")))
             .filter(F.to_date("collected_at").isin(dates)))
-    hourly = rollups.hourly_station_stats(rows).withColumn("bucket_date", F.to_date("hour_bucket"))
-    daily = rollups.daily_station_stats(rows).withColumn("bucket_date", F.to_date("day_bucket"))
-    warehouse.overwrite_partitions("hourly", hourly, ["bucket_date"])
-    warehouse.overwrite_partitions("daily", daily, ["bucket_date"])
+    if "hourly" in tables:
+        hourly = rollups.hourly_station_stats(rows).withColumn("bucket_date", F.to_date("hour_bucket"))
+        warehouse.overwrite_partitions("hourly", hourly, ["bucket_date"])
+    if "daily" in tables:
+        daily = rollups.daily_station_stats(rows).withColumn("bucket_date", F.to_date("day_bucket"))
+        warehouse.overwrite_partitions("daily", daily, ["bucket_date"])
     if load_ids:
         spark = warehouse.spark
         warehouse.append("refreshed", spark.createDataFrame([(i,) for i in load_ids], "load_id long"),
