@@ -7,16 +7,21 @@ points (t + 60 min): the last data row at or before the query point and the
 first one at or after it, each a chunked carry-forward (see
 ``operators.sequences``), so no station's rows are paired with each other.
 
-Models are small lookup tables learned from training rows (those whose label
-was collected before the cutoff), so a prediction only uses rows collected
-at or before its own row:
-
-* bikes: the current count plus the median one-hour change for the
-  station and hour of day, clipped to [0, capacity]. The median is the
-  absolute-error-optimal shift; sparse cells fall back to no change.
-* empty risk: the share of training rows, for the station, hour of day and
-  current empty state, whose label was empty, shrunk towards the network
-  share for the same current state.
+Models blend the present with the station's usual state one hour later.
+History statistics per station and hour of day (median bikes, share of empty
+snapshots) come only from rows collected before the cutoff, so every
+prediction uses rows collected at or before its own row:
+
+* bikes: current + beta * (usual level at the target hour - current),
+  clipped to [0, capacity];
+* empty risk: a * (currently empty) + (1 - a) * (usual empty share at the
+  target hour).
+
+The weight is the one of a fixed grid (0, 0.1, ..., 1) that fits the
+training rows best (those whose label was collected before the cutoff), all
+grid points scored in one aggregation; weight 0 is the persistence forecast
+itself, so the fit never prefers a blend that training shows to be worse.
+With no training rows the middle of the grid is used.
 """
 
 from __future__ import annotations
@@ -31,8 +36,6 @@ from stationflow.operators.sequences import carry_last
 
 HORIZON = dt.timedelta(minutes=60)
 TOLERANCE = dt.timedelta(minutes=5)
-MIN_CELL_ROWS = 10
-PRIOR_WEIGHT = 5.0
 
 
 def _secs(delta: dt.timedelta) -> Column:
@@ -74,6 +77,10 @@ def labelled_rows(snapshots: DataFrame, horizon: dt.timedelta = HORIZON,
                     F.col("_label.at").alias("label_at"), F.col("_label.bikes").alias("label_bikes")))
 
 
+GRID = [i / 10 for i in range(11)]
+DEFAULT_WEIGHT = 0.5
+
+
 def _split(labelled: DataFrame, cutoff):
     cut = ts_lit(cutoff)
     train = labelled.filter(F.col("label_at") < cut)
@@ -81,37 +88,57 @@ def _split(labelled: DataFrame, cutoff):
     return train, test
 
 
+def usual_state(snapshots: DataFrame, cutoff) -> DataFrame:
+    """Per station and hour of day, from rows before the cutoff: median bikes and empty share."""
+    past = snapshots.filter(F.col("collected_at") < ts_lit(cutoff))
+    return past.groupBy("station_code", F.hour("collected_at").alias("target_hour")).agg(
+        F.percentile_approx(F.col("bikes_available").cast("double"), 0.5, 10000).alias("usual_bikes"),
+        F.avg((F.col("bikes_available") == 0).cast("double")).alias("usual_empty"))
+
+
+def _with_usual(snapshots: DataFrame, cutoff) -> DataFrame:
+    labelled = labelled_rows(snapshots).withColumn(
+        "target_hour", F.hour(F.col("collected_at") + _secs(HORIZON)))
+    return labelled.join(usual_state(snapshots, cutoff), ["station_code", "target_hour"], "left")
+
+
+def _best_weight(train: DataFrame, loss) -> float:
+    """The grid weight with the smallest total training loss (ties to the smaller weight)."""
+    row = train.agg(F.count(F.lit(1)).alias("n"),
+                    *[F.sum(loss(w)).alias(f"l{i}") for i, w in enumerate(GRID)]).first()
+    if not row or not row["n"]:
+        return DEFAULT_WEIGHT
+    losses = [(row[f"l{i}"], i) for i in range(len(GRID))]
+    return GRID[min(losses)[1]]
+
+
 def forecast_bikes(snapshots: DataFrame, cutoff) -> DataFrame:
     """Predicted bikes one hour ahead for every labelled row collected at or after `cutoff`."""
-    labelled = labelled_rows(snapshots).withColumn("hod", F.hour("collected_at"))
-    train, test = _split(labelled, cutoff)
-    shifts = (train.groupBy("station_code", "hod")
-              .agg(F.percentile_approx((F.col("label_bikes") - F.col("bikes_available")).cast("double"),
-                                       0.5, 10000).alias("shift"),
-                   F.count(F.lit(1)).alias("n")))
-    model = shifts.filter(F.col("n") >= MIN_CELL_ROWS).select("station_code", "hod", "shift")
-    scored = test.join(model, ["station_code", "hod"], "left")
-    raw = F.col("bikes_available") + F.coalesce(F.col("shift"), F.lit(0.0))
+    rows = _with_usual(snapshots, cutoff).cache()
+    train, test = _split(rows, cutoff)
+    now = F.col("bikes_available").cast("double")
+    usual = F.coalesce(F.col("usual_bikes"), now)
     cap = F.greatest(F.col("capacity"), F.lit(0)).cast("double")
-    predicted = F.least(F.greatest(raw, F.lit(0.0)), cap)
-    return scored.select("station_code", "collected_at", predicted.alias("predicted_bikes"),
-                         F.col("label_bikes").cast("int").alias("actual_bikes"))
+
+    def predict(beta):
+        return F.least(F.greatest(now + F.lit(beta) * (usual - now), F.lit(0.0)), cap)
+
+    beta = _best_weight(train, lambda w: F.abs(predict(w) - F.col("label_bikes")))
+    return test.select("station_code", "collected_at", predict(beta).alias("predicted_bikes"),
+                       F.col("label_bikes").cast("int").alias("actual_bikes"))
 
 
 def empty_risk(snapshots: DataFrame, cutoff) -> DataFrame:
     """Probability that each station is empty one hour ahead, for labelled rows after `cutoff`."""
-    labelled = (labelled_rows(snapshots)
-                .withColumn("hod", F.hour("collected_at"))
-                .withColumn("now_empty", F.col("bikes_available") == 0)
-                .withColumn("later_empty", F.col("label_bikes") == 0))
-    train, test = _split(labelled, cutoff)
-    prior = (train.groupBy("now_empty")
-             .agg(F.avg(F.col("later_empty").cast("double")).alias("p0")))
-    cells = (train.groupBy("station_code", "hod", "now_empty")
-             .agg(F.sum(F.col("later_empty").cast("double")).alias("k"), F.count(F.lit(1)).alias("n")))
-    scored = test.join(cells, ["station_code", "hod", "now_empty"], "left").join(prior, "now_empty", "left")
-    p0 = F.coalesce(F.col("p0"), F.col("now_empty").cast("double"))
-    p = ((F.coalesce(F.col("k"), F.lit(0.0)) + PRIOR_WEIGHT * p0) /
-         (F.coalesce(F.col("n"), F.lit(0)).cast("double") + PRIOR_WEIGHT))
-    return scored.select("station_code", "collected_at", p.alias("p_empty"),
-                         F.col("later_empty").alias("actual_empty"))
+    rows = _with_usual(snapshots, cutoff).cache()
+    train, test = _split(rows, cutoff)
+    now = (F.col("bikes_available") == 0).cast("double")
+    usual = F.coalesce(F.col("usual_empty"), now)
+    actual = (F.col("label_bikes") == 0).cast("double")
+
+    def predict(a):
+        return F.lit(a) * now + F.lit(1 - a) * usual
+
+    a = _best_weight(train, lambda w: F.pow(predict(w) - actual, 2))
+    return test.select("station_code", "collected_at", predict(a).alias("p_empty"),
+                       (F.col("label_bikes") == 0).alias("actual_empty"))
