@@ -19,43 +19,56 @@ from stationflow.operators import quality, ranking, rollups
 from stationflow.plans.warehouse import Warehouse
 
 
-def pending_dates(warehouse: Warehouse) -> tuple[list, list]:
-    """Collection dates still to refresh, and the load ids they come from."""
+def pending_dates(warehouse: Warehouse, table: str) -> tuple[list, list]:
+    """Collection dates `table` still has to refresh, and the load ids they come from."""
     pending = warehouse.table("pending")
     if pending is None:
         return [], []
     done = warehouse.table("refreshed")
     if done is not None:
-        pending = pending.join(done.select("load_id").distinct(), "load_id", "left_anti")
+        pending = pending.join(done.filter(F.col("table_name") == table).select("load_id").distinct(),
+                               "load_id", "left_anti")
     rows = pending.select("collected_date", "load_id").distinct().collect()
     return sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
 
 
-def refresh_rollups(warehouse: Warehouse, dates: list | None = None,
-                    tables: tuple = ("hourly", "daily")) -> list:
-    """Recompute the rollups in `tables` for `dates` (default: the pending ones)."""
-    load_ids = []
-    if dates is None:
-        dates, load_ids = pending_dates(warehouse)
-    if not dates:
-        return []
-    history = warehouse.history()
+def _rows_of_dates(warehouse: Warehouse, dates: list) -> DataFrame:
     lo = min(dates)
     hi = max(dates) + dt.timedelta(days=1)
-    rows = (history.filter((F.col("collected_at") >= F.lit(str(lo)).cast("timestamp")) &
-                           (F.col("collected_at") < F.lit(str(hi)).cast("timestamp")))
+    return (warehouse.history()
+            .filter((F.col("collected_at") >= F.lit(str(lo)).cast("timestamp")) &
+                    (F.col("collected_at") < F.lit(str(hi)).cast("timestamp")))
             .filter(F.to_date("collected_at").isin(dates)))
-    if "hourly" in tables:
-        hourly = rollups.hourly_station_stats(rows).withColumn("bucket_date", F.to_date("hour_bucket"))
-        warehouse.overwrite_partitions("hourly", hourly, ["bucket_date"])
-    if "daily" in tables:
-        daily = rollups.daily_station_stats(rows).withColumn("bucket_date", F.to_date("day_bucket"))
-        warehouse.overwrite_partitions("daily", daily, ["bucket_date"])
-    if load_ids:
-        spark = warehouse.spark
-        warehouse.append("refreshed", spark.createDataFrame([(i,) for i in load_ids], "load_id long"),
-                         keys=["load_id"])
-    return dates
+
+
+_BUILDERS = {
+    "hourly": lambda rows: rollups.hourly_station_stats(rows).withColumn("bucket_date", F.to_date("hour_bucket")),
+    "daily": lambda rows: rollups.daily_station_stats(rows).withColumn("bucket_date", F.to_date("day_bucket")),
+}
+
+
+def refresh_rollups(warehouse: Warehouse, dates: list | None = None,
+                    tables: tuple = ("hourly", "daily")) -> list:
+    """Recompute the rollups in `tables` for `dates` (default: each table's pending dates).
+
+    Each table records which loads it has absorbed, so a cycle stopped after
+    one table finishes the other on the next run. Returns the dates refreshed.
+    """
+    refreshed = set()
+    for table in tables:
+        load_ids = []
+        todo = dates
+        if todo is None:
+            todo, load_ids = pending_dates(warehouse, table)
+        if todo:
+            warehouse.overwrite_partitions(table, _BUILDERS[table](_rows_of_dates(warehouse, todo)),
+                                           ["bucket_date"])
+            refreshed.update(todo)
+        if load_ids:
+            marks = warehouse.spark.createDataFrame([(i, table) for i in load_ids],
+                                                    "load_id long, table_name string")
+            warehouse.append("refreshed", marks, keys=["load_id", "table_name"])
+    return sorted(refreshed)
 
 
 def append_ranking(warehouse: Warehouse, as_of) -> bool:
