@@ -50,8 +50,16 @@ def stale_stations(spark: SparkSession, data_dir: str, as_of=AS_OF,
 
 
 def compute_station_ranking(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """The 24-hour ranking run at as_of (pure; see plans.refresh for the stored history)."""
-    return ranking.station_ranking(_snapshots(spark, data_dir), as_of)
+    """The 24-hour ranking run at as_of, appended to a ranking history; returns the stored run."""
+    from stationflow.plans.refresh import append_ranking
+    from stationflow.operators.ranking import RANKING_COLUMNS
+    from stationflow.functions.timecols import ts_lit
+    wh = _warehouse(spark, data_dir, "ranking")
+    append_ranking(wh, as_of)
+    table = wh.table("ranking")
+    if table is None:
+        return ranking.station_ranking(_snapshots(spark, data_dir), as_of)
+    return table.filter(F.col("computed_at") == ts_lit(as_of)).select(*RANKING_COLUMNS)
 
 
 def top_saturated_stations(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int = 10) -> DataFrame:
@@ -316,11 +324,13 @@ def _loaded_at():
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record the load rejects, with all its reasons."""
+    """Every topic record the load rejects, with all its reasons, kept in a quarantine table."""
     from stationflow.operators.loader import rejected
-    from stationflow.plans.ingest import QUARANTINE_COLUMNS, decode_records
-    ensure_utc(spark)
-    return rejected(decode_records(read_messages(spark, data_dir))).select(*QUARANTINE_COLUMNS)
+    from stationflow.plans.ingest import QUARANTINE_COLUMNS, RECORD_COORDS, decode_records
+    wh = _warehouse(spark, data_dir, "quarantine")
+    rows = rejected(decode_records(read_messages(spark, data_dir))).select(*QUARANTINE_COLUMNS)
+    wh.append("quarantine", rows, keys=RECORD_COORDS)
+    return wh.table("quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,12 +378,19 @@ def upsert_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.latest()
 
 
-def collect_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed station messages from the landed API pages."""
-    from stationflow.sources.pages import collect_station_pages as collect
+def collect_station_pages(spark: SparkSession, data_dir: str, topic: str = "station-availability") -> DataFrame:
+    """Keyed station messages from the landed API pages, published to a landed topic folder.
+
+    Returns the messages read back from the folder they were published to.
+    """
+    from stationflow.session import new_run_folder
+    from stationflow.sources.pages import MESSAGE_COLUMNS, collect_station_pages as collect
+    from stationflow.sources.sinks import publish_to_files
     from stationflow.sources.tables import read_pages
     ensure_utc(spark)
-    return collect(read_pages(spark, data_dir))
+    messages = collect(read_pages(spark, data_dir)).checkpoint(eager=True)
+    publish_to_files(messages, new_run_folder(spark, "topic"), topic)
+    return messages.select(*MESSAGE_COLUMNS)
 
 
 def load_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,10 +484,14 @@ def unify_status_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify_status_rows(_snapshots(spark, data_dir))
 
 
-def replay_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored snapshots as keyed station messages."""
+def replay_history_to_topic(spark: SparkSession, data_dir: str, topic: str = "station-availability") -> DataFrame:
+    """Stored snapshots as keyed station messages, published to a landed topic folder."""
     from stationflow.plans.maintenance import replay_messages
-    return replay_messages(_snapshots(spark, data_dir))
+    from stationflow.session import new_run_folder
+    from stationflow.sources.sinks import publish_to_files
+    messages = replay_messages(_snapshots(spark, data_dir)).checkpoint(eager=True)
+    publish_to_files(messages, new_run_folder(spark, "replay"), topic)
+    return messages
 
 
 # --- streams --------------------------------------------------------------------
