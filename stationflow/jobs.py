@@ -169,6 +169,12 @@ def availability_by_5min(spark: SparkSession, data_dir: str, start="2026-04-02 0
     return sequences.availability_grid(_snapshots(spark, data_dir), start, end)
 
 
+def time_weighted_availability(spark: SparkSession, data_dir: str, max_step_minutes: int = 10) -> DataFrame:
+    """Per station and day, time observed empty and saturated (durations between snapshots)."""
+    return sequences.time_weighted_availability(_snapshots(spark, data_dir),
+                                                dt.timedelta(minutes=max_step_minutes))
+
+
 # --- profiles and audits --------------------------------------------------------
 
 def occupancy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +288,13 @@ def topic_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.topic_rate_per_minute(read_messages(spark, data_dir))
 
 
+def rejection_reasons_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected topic records per publish hour and reason."""
+    from stationflow.plans.ingest import decode_records
+    ensure_utc(spark)
+    return topic.rejection_reasons_hourly(decode_records(read_messages(spark, data_dir)))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group trails the end of each partition."""
     ensure_utc(spark)

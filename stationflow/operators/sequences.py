@@ -268,3 +268,32 @@ def availability_grid(snapshots: DataFrame, start, end, step: dt.timedelta = dt.
 def as_dt(value):
     from stationflow.functions.timecols import as_utc
     return as_utc(value)
+
+
+def time_weighted_availability(snapshots: DataFrame, max_step: dt.timedelta = dt.timedelta(minutes=10)
+                               ) -> DataFrame:
+    """Per station and UTC date: seconds observed, empty and saturated, weighted by time.
+
+    Each snapshot stands for the time until the station's next snapshot,
+    capped at `max_step` (a longer silence counts as unobserved) and zero for
+    the station's last snapshot; the time is credited to the snapshot's date.
+    Unlike snapshot counts, a sub-minute feed and a five-minute feed weigh
+    the same per hour.
+    """
+    base = snapshots.select(KEY, TS, *(["snapshot_id"] if "snapshot_id" in snapshots.columns else []),
+                            "bikes_available", "docks_available")
+    nxt = with_next(base, [TS])
+    cap_us = int(max_step / dt.timedelta(microseconds=1))
+    step_us = F.least(F.unix_micros(F.col("next_" + TS)) - F.unix_micros(F.col(TS)), F.lit(cap_us))
+    dur = F.coalesce(step_us, F.lit(0)).cast("long")
+    agg = nxt.groupBy(KEY, utc_date().alias("collected_date")).agg(
+        F.sum(dur).alias("_obs"),
+        F.sum(F.when(F.col("bikes_available") == 0, dur).otherwise(0)).alias("_emp"),
+        F.sum(F.when(F.col("docks_available") == 0, dur).otherwise(0)).alias("_sat"))
+    from stationflow.functions.rounding import ratio_pct
+    return agg.select(KEY, "collected_date",
+                      F.floor(F.col("_obs") / 1_000_000).cast("long").alias("observed_seconds"),
+                      F.floor(F.col("_emp") / 1_000_000).cast("long").alias("empty_seconds"),
+                      F.floor(F.col("_sat") / 1_000_000).cast("long").alias("saturated_seconds"),
+                      ratio_pct(F.col("_emp"), F.col("_obs")).alias("empty_pct"),
+                      ratio_pct(F.col("_sat"), F.col("_obs")).alias("saturated_pct"))

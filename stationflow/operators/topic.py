@@ -62,3 +62,11 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
                    .otherwise(whole_seconds(F.col("_commit_ts"), F.col("_last_ts"))))
     return j.select("group_id", "topic", "partition", "committed_offset", "end_offset",
                     lag_records.alias("lag_records"), lag_seconds.alias("lag_seconds"))
+
+
+def rejection_reasons_hourly(decoded: DataFrame) -> DataFrame:
+    """Per publish hour and reason: rejected records (a record counts once per reason)."""
+    from stationflow.functions.timecols import hour_bucket
+    rejected = decoded.filter(F.size("reasons") > 0)
+    return (rejected.select(hour_bucket("timestamp").alias("hour_bucket"), F.explode("reasons").alias("reason"))
+            .groupBy("hour_bucket", "reason").agg(F.count(F.lit(1)).alias("records")))

@@ -112,3 +112,22 @@ def test_replay_round_trip(spark, sf_dir):
     expect = snaps.select(*cols, F.coalesce("station_name", F.lit("")).alias("station_name"))
     got = wh.own_history().select(*cols, "station_name")
     assert expect.exceptAll(got).count() == 0 and got.exceptAll(expect).count() == 0
+
+
+def test_rejection_reasons_hourly(spark, folder):
+    d, _, _, _ = folder
+    import pyarrow.parquet as pq
+    from collections import Counter
+    recs = pq.read_table(os.path.join(d, "station_messages.parquet")).to_pylist()
+    seen = {}
+    for r in recs:
+        seen.setdefault((r["topic"], r["partition"], r["offset"]), r)
+    want = Counter()
+    for r in seen.values():
+        _, reasons = bruteforce.decode(r["value"])
+        hour = r["timestamp"].astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
+        for reason in reasons:
+            want[(hour, reason)] += 1
+    got = {(row.hour_bucket.replace(tzinfo=dt.timezone.utc), row.reason): row.records
+           for row in jobs.rejection_reasons_hourly(spark, d).collect()}
+    assert got == dict(want)
