@@ -34,10 +34,20 @@ WINDOW = dt.timedelta(minutes=10)
 
 
 def _store_rows(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    wh.append("rows", batch.select(*SNAPSHOT_COLUMNS).dropDuplicates(["snapshot_id"])
-              .withColumn("collected_date", F.to_date("collected_at"))
-              .withColumn("batch_id", F.lit(batch_id).cast("long")),
-              keys=["snapshot_id"], partition_by=["collected_date"])
+    """Append the batch to the stream's copy of the history, skipping stored rows.
+
+    Only the date partitions the batch touches are read for the check, so a
+    batch costs what it touches, not the size of the whole copy.
+    """
+    rows = (batch.select(*SNAPSHOT_COLUMNS).dropDuplicates(["snapshot_id"])
+            .withColumn("collected_date", F.to_date("collected_at"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    existing = wh.table("rows")
+    if existing is not None:
+        dates = [r[0] for r in rows.select("collected_date").distinct().collect()]
+        stored = existing.filter(F.col("collected_date").isin(dates)).select("snapshot_id")
+        rows = rows.join(stored, "snapshot_id", "left_anti")
+    rows.write.mode("append").partitionBy("collected_date").parquet(wh.path("rows"))
 
 
 def _rows(wh: Warehouse) -> DataFrame:
