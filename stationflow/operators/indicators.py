@@ -1,6 +1,6 @@
 """The network indicators: live overview, rankings, profiles, trends, heatmap.
 
-Each takes the reference instant `as_of` as an argument instead of reading
+Each takes the evaluation instant `as_of` as an argument instead of reading
 the clock, so a report can be reproduced for any past instant. Windows have
 an inclusive lower bound and no upper bound. Filters on ``collected_at``
 sit directly on the snapshot scan so Parquet skips older row groups.

@@ -1,11 +1,13 @@
 """Station messages: decoding topic records and encoding snapshots as messages.
 
 A message is one UTF-8 JSON object of fourteen fields (see
-``schemas.MESSAGE_FIELDS``). Decoding goes through Spark's VARIANT type:
-``try_parse_json`` flags text that is not JSON, and the JSON type of each
-field is checked before it is read, so a count sent as the text ``"7"`` is
-read as 7 while ``"n/a"``, ``7.5`` or ``true`` are reported as bad counts
-instead of being silently turned into null or 1.
+``schemas.MESSAGE_FIELDS``). Decoding is a single ``from_json`` with a
+declared schema: counts, times and texts are read as text (a JSON number
+arrives as its literal, so both 7 and "7" read as 7, while "n/a", 7.5 or
+true are reported as bad counts instead of being silently turned into null
+or 1); flags are read as JSON booleans, and anything else in a flag field is
+null. ``json_object_keys`` tells a JSON object from invalid text or other
+JSON values.
 
 Every record gets the list of rules it breaks (``reasons``). The loader
 quarantines records with reasons and never stops on bad input.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationflow.schemas import COUNT_COLUMNS, FLAG_COLUMNS, MAX_CODE_LENGTH, MAX_COUNT, MESSAGE_FIELDS
 
@@ -24,32 +27,16 @@ ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\
 # An optionally signed base-10 integer written as text.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-_INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-
 REASONS = ["bad_collected_at", "bad_count", "bad_last_reported", "code_too_long", "invalid_json",
            "missing_code", "negative_capacity", "null_flag", "occupancy_overflow"]
 
-
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
-def _json_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
-
-
-def _integer(v: Column, name: str) -> Column:
-    """A JSON integer or integer text as bigint; null for anything else."""
-    t = _json_type(v, name)
-    fv = _field(v, name)
-    number = F.when(t.isin(*_INTEGRAL) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(fv, "$", "bigint"))
-    text = F.try_variant_get(fv, "$", "string")
-    from_text = F.when((t == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-    return F.coalesce(number, from_text)
-
-
-def _string(v: Column, name: str) -> Column:
-    return F.try_variant_get(_field(v, name), "$", "string")
+# How a message is read: texts (and literals of numbers) for everything but flags and coordinates.
+MESSAGE_READ_SCHEMA = T.StructType(
+    [T.StructField("station_code", T.StringType()), T.StructField("station_name", T.StringType())]
+    + [T.StructField(c, T.StringType()) for c in COUNT_COLUMNS]
+    + [T.StructField(c, T.BooleanType()) for c in FLAG_COLUMNS]
+    + [T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+       T.StructField("last_reported", T.StringType()), T.StructField("collected_at", T.StringType())])
 
 
 def parse_timestamp_text(text: Column) -> Column:
@@ -57,6 +44,11 @@ def parse_timestamp_text(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(text))
 
 
+def integer_text(text: Column) -> Column:
+    """Text of an optionally signed integer as bigint; null for any other text."""
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+
+
 def decode_values(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed message fields, validity checks and ``reasons`` to each record.
 
@@ -65,33 +57,26 @@ def decode_values(records: DataFrame, value: str = "value") -> DataFrame:
     JSON boolean), latitude, longitude, last_reported (timestamp),
     collected_at (timestamp), raw_value (text) and reasons (sorted array).
     """
-    text = F.col(value).cast("string")
-    d = records.withColumn("raw_value", text).withColumn("_v", F.try_parse_json(F.col("raw_value")))
-    v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    d = d.withColumn("_obj", is_object)
+    d = (records.withColumn("raw_value", F.col(value).cast("string"))
+         .withColumn("_m", F.from_json(F.col("raw_value"), MESSAGE_READ_SCHEMA))
+         .withColumn("_obj", F.coalesce(F.json_object_keys(F.col("raw_value")).isNotNull(), F.lit(False))))
+    m = F.col("_m")
     cols = {
-        "station_code": _string(v, "station_code"),
-        "station_name": F.coalesce(_string(v, "station_name"), F.lit("")),
-        "latitude": F.try_variant_get(_field(v, "latitude"), "$", "double"),
-        "longitude": F.try_variant_get(_field(v, "longitude"), "$", "double"),
-        "_lr_text": _string(v, "last_reported"),
-        "_lr_type": _json_type(v, "last_reported"),
-        "_ca_text": _string(v, "collected_at"),
-        "_ca_type": _json_type(v, "collected_at"),
+        "station_code": m["station_code"],
+        "station_name": F.coalesce(m["station_name"], F.lit("")),
+        "latitude": m["latitude"],
+        "longitude": m["longitude"],
+        "_lr_text": m["last_reported"],
+        "collected_at": parse_timestamp_text(m["collected_at"]),
     }
     for c in COUNT_COLUMNS:
-        cols[c] = _integer(v, c)
+        cols[c] = integer_text(m[c])
     for c in FLAG_COLUMNS:
-        cols[c] = F.when(_json_type(v, c) == "BOOLEAN", F.try_variant_get(_field(v, c), "$", "boolean"))
+        cols[c] = m[c]
     d = d.withColumns(cols)
-    lr_empty = F.col("_lr_text").isNull() | (F.col("_lr_text") == "")
-    d = d.withColumn("last_reported", F.when(~lr_empty & (F.col("_lr_type") == "STRING"),
-                                             parse_timestamp_text(F.col("_lr_text"))))
-    d = d.withColumn("collected_at", F.when(F.col("_ca_type") == "STRING",
-                                            parse_timestamp_text(F.col("_ca_text"))))
-    return d.withColumn("reasons", message_reasons()).drop(
-        "_v", "_obj", "_lr_text", "_lr_type", "_ca_text", "_ca_type")
+    lr_given = F.col("_lr_text").isNotNull() & (F.col("_lr_text") != "")
+    d = d.withColumn("last_reported", F.when(lr_given, parse_timestamp_text(F.col("_lr_text"))))
+    return d.withColumn("reasons", message_reasons()).drop("_m", "_obj", "_lr_text")
 
 
 def _count_ok(c: str) -> Column:
@@ -113,8 +98,7 @@ def message_reasons() -> Column:
     for c in FLAG_COLUMNS:
         null_flag = null_flag | F.col(c).isNull()
     lr_given = F.col("_lr_text").isNotNull() & (F.col("_lr_text") != "")
-    lr_bad = (F.col("_lr_type").isNotNull() & (F.col("_lr_type") != "VOID") &
-              ((F.col("_lr_type") != "STRING") | (lr_given & F.col("last_reported").isNull())))
+    lr_bad = lr_given & F.col("last_reported").isNull()
     both_ok = _count_ok("bikes_available") & _count_ok("capacity") & (cap > 0)
     rate = F.bround(F.col("bikes_available").cast("decimal(10,0)") / cap.cast("decimal(10,0)"), 4)
     overflow = both_ok & (rate >= 10)

@@ -37,8 +37,6 @@ def as_int(v):
         return None
     if isinstance(v, int):
         return v
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
     if isinstance(v, str) and INT_TEXT.match(v):
         return int(v)
     return None
