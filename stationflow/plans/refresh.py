@@ -33,12 +33,10 @@ def pending_dates(warehouse: Warehouse, table: str) -> tuple[list, list]:
 
 
 def _rows_of_dates(warehouse: Warehouse, dates: list) -> DataFrame:
+    """History rows collected on `dates` (partition-pruned on the appended rows)."""
     lo = min(dates)
     hi = max(dates) + dt.timedelta(days=1)
-    return (warehouse.history()
-            .filter((F.col("collected_at") >= F.lit(str(lo)).cast("timestamp")) &
-                    (F.col("collected_at") < F.lit(str(hi)).cast("timestamp")))
-            .filter(F.to_date("collected_at").isin(dates)))
+    return warehouse.history(since=lo, until=hi).filter(F.to_date("collected_at").isin(dates))
 
 
 _BUILDERS = {

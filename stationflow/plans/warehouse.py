@@ -23,15 +23,28 @@ stored, and overwrites replace whole partitions with recomputed content.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from stationflow.functions.timecols import ts_lit
 from stationflow.schemas import LATEST_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
 
+def instant(value) -> Column:
+    """A timestamp literal from epoch microseconds, a date (UTC midnight) or an aware datetime."""
+    if isinstance(value, int):
+        return F.timestamp_micros(F.lit(value))
+    if isinstance(value, dt.datetime):
+        return ts_lit(value)
+    if isinstance(value, dt.date):
+        return F.lit(value.isoformat()).cast("timestamp")
+    return ts_lit(value)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_history: str | None = None):
         self.spark = spark
@@ -51,13 +64,31 @@ class Warehouse:
     def own_history(self) -> DataFrame | None:
         return self._read("history")
 
-    def history(self) -> DataFrame:
+    def history(self, since=None, until=None) -> DataFrame:
+        """All snapshots: the seed table plus the rows loads appended.
+
+        `since` / `until` (datetimes or dates, inclusive / exclusive) cut the
+        scan: as predicates on collected_at for the seed (Parquet statistics)
+        and also on the collected_date partitions of the appended rows, which
+        Spark cannot derive from a collected_at predicate by itself.
+        """
+        def cut(df: DataFrame, partitioned: bool) -> DataFrame:
+            if since is not None:
+                df = df.filter(F.col("collected_at") >= instant(since))
+                if partitioned:
+                    df = df.filter(F.col("collected_date") >= F.to_date(instant(since)))
+            if until is not None:
+                df = df.filter(F.col("collected_at") < instant(until))
+                if partitioned:
+                    df = df.filter(F.col("collected_date") <= F.to_date(instant(until)))
+            return df.select(*SNAPSHOT_COLUMNS)
+
         parts = []
         if self.seed_history:
-            parts.append(self.spark.read.parquet(self.seed_history).select(*SNAPSHOT_COLUMNS))
+            parts.append(cut(self.spark.read.parquet(self.seed_history), False))
         own = self.own_history()
         if own is not None:
-            parts.append(own.select(*SNAPSHOT_COLUMNS))
+            parts.append(cut(own, True))
         if not parts:
             return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
         out = parts[0]
