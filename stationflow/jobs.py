@@ -295,6 +295,19 @@ def rejection_reasons_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.rejection_reasons_hourly(decode_records(read_messages(spark, data_dir)))
 
 
+def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station messages delivered more than once, and keys re-sent with other values."""
+    ensure_utc(spark)
+    return topic.duplicate_message_report(read_messages(spark, data_dir))
+
+
+def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages, failures, records and stations per landed collection cycle."""
+    from stationflow.sources.tables import read_pages
+    ensure_utc(spark)
+    return topic.page_fetch_audit(read_pages(spark, data_dir))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group trails the end of each partition."""
     ensure_utc(spark)

@@ -70,3 +70,63 @@ def rejection_reasons_hourly(decoded: DataFrame) -> DataFrame:
     rejected = decoded.filter(F.size("reasons") > 0)
     return (rejected.select(hour_bucket("timestamp").alias("hour_bucket"), F.explode("reasons").alias("reason"))
             .groupBy("hour_bucket", "reason").agg(F.count(F.lit(1)).alias("records")))
+
+
+def duplicate_message_report(records: DataFrame) -> DataFrame:
+    """Keys (station_code, collected_at instant) delivered in two or more records.
+
+    Only records holding a JSON object with a non-empty code and an
+    ISO-8601 collected_at are considered; a record read twice counts once.
+    distinct_versions counts distinct combinations of the other twelve
+    fields as parsed (counts as integers whether sent as numbers or text,
+    an empty last_reported equal to a null one).
+    """
+    from stationflow.sources.messages import MESSAGE_READ_SCHEMA, integer_text, parse_timestamp_text
+    from stationflow.schemas import COUNT_COLUMNS, FLAG_COLUMNS
+    recs = distinct_records(records)
+    text = F.col("value").cast("string")
+    m = F.from_json(text, MESSAGE_READ_SCHEMA)
+    parsed = recs.select("timestamp", F.json_object_keys(text).isNotNull().alias("_obj"), m.alias("m"))
+    lr = F.col("m.last_reported")
+    version = F.struct(
+        F.col("m.station_name").alias("station_name"),
+        *[integer_text(F.col(f"m.{c}")).alias(c) for c in COUNT_COLUMNS],
+        *[F.col(f"m.{c}").alias(c) for c in FLAG_COLUMNS],
+        F.col("m.latitude").alias("latitude"), F.col("m.longitude").alias("longitude"),
+        F.when(lr != "", lr).alias("last_reported"))
+    keyed = (parsed.filter(F.coalesce(F.col("_obj"), F.lit(False)))
+             .select(F.col("m.station_code").alias("station_code"),
+                     parse_timestamp_text(F.col("m.collected_at")).alias("collected_at"),
+                     "timestamp", version.alias("version"))
+             .filter((F.col("station_code") != "") & F.col("collected_at").isNotNull()))
+    agg = keyed.groupBy("station_code", "collected_at").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct(F.to_json(F.col("version"), {"ignoreNullFields": "false"})).alias("distinct_versions"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    return agg.filter(F.col("copies") >= 2)
+
+
+def page_fetch_audit(pages: DataFrame) -> DataFrame:
+    """Per landed collection cycle: pages, failed and empty pages, records, keyless records, stations."""
+    def code(r):
+        return r["stationcode"]
+
+    per_page = pages.select(
+        "collected_at",
+        F.col("results").isNull().alias("failed"),
+        (F.size("results") == 0).alias("empty"),
+        F.coalesce(F.size("results"), F.lit(0)).alias("n"),
+        F.coalesce(F.size(F.filter("results", lambda r: code(r).isNull() | (code(r) == ""))), F.lit(0))
+        .alias("keyless"))
+    counts = per_page.groupBy("collected_at").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("failed")).alias("failed_pages"),
+        F.count_if(F.coalesce(F.col("empty"), F.lit(False))).alias("empty_pages"),
+        F.sum("n").cast("long").alias("records"),
+        F.sum("keyless").cast("long").alias("keyless_records"))
+    codes = (pages.select("collected_at", F.explode("results.stationcode").alias("code"))
+             .filter(F.col("code").isNotNull() & (F.col("code") != ""))
+             .groupBy("collected_at").agg(F.countDistinct("code").alias("distinct_codes")))
+    return (counts.join(codes, "collected_at", "left")
+            .select("collected_at", "pages", "failed_pages", "empty_pages", "records", "keyless_records",
+                    F.coalesce(F.col("distinct_codes"), F.lit(0)).alias("distinct_codes")))

@@ -131,3 +131,37 @@ def test_rejection_reasons_hourly(spark, folder):
     got = {(row.hour_bucket.replace(tzinfo=dt.timezone.utc), row.reason): row.records
            for row in jobs.rejection_reasons_hourly(spark, d).collect()}
     assert got == dict(want)
+
+
+def test_duplicate_message_report(spark, folder):
+    import json
+    import pyarrow.parquet as pq
+    d = folder[0]
+    recs = pq.read_table(os.path.join(d, "station_messages.parquet")).to_pylist()
+    seen = {}
+    for r in recs:
+        seen.setdefault((r["topic"], r["partition"], r["offset"]), r)
+    groups = {}
+    for r in seen.values():
+        try:
+            m = json.loads(r["value"].decode("utf-8")) if r["value"] is not None else None
+        except ValueError:
+            continue
+        if not isinstance(m, dict):
+            continue
+        code, ca = m.get("station_code"), bruteforce.parse_ts(m.get("collected_at"))
+        if not isinstance(code, str) or code == "" or ca is None:
+            continue
+        lr = m.get("last_reported")
+        flags = [m.get(f) if isinstance(m.get(f), bool) else None for f in bruteforce.FLAGS]
+        version = (m.get("station_name"), *[bruteforce.as_int(m.get(c)) for c in bruteforce.COUNTS], *flags,
+                   m.get("latitude"), m.get("longitude"), None if lr == "" else lr)
+        g = groups.setdefault((code, ca), [])
+        g.append((version, r["timestamp"].astimezone(dt.timezone.utc)))
+    want = {k: (len(v), len({x for x, _ in v}), min(t for _, t in v), max(t for _, t in v))
+            for k, v in groups.items() if len(v) >= 2}
+    got = {(r.station_code, r.collected_at.replace(tzinfo=dt.timezone.utc)):
+           (r.copies, r.distinct_versions, r.first_seen.replace(tzinfo=dt.timezone.utc),
+            r.last_seen.replace(tzinfo=dt.timezone.utc))
+           for r in jobs.duplicate_message_report(spark, d).collect()}
+    assert got == want
