@@ -109,19 +109,26 @@ def late_loaded_snapshots(snapshots: DataFrame, threshold: dt.timedelta = dt.tim
 def cycle_coverage(snapshots: DataFrame) -> DataFrame:
     """Per collection minute: stations reporting against all stations known so far.
 
-    known_stations is a running sum of first appearances over the minute
-    table (one row per minute with data), not a per-minute distinct count
-    over all earlier rows.
+    known_stations is a running sum of first appearances. It is computed in
+    two levels so no single task walks the whole timeline: a running sum of
+    daily totals over the day table (one row per day), then a running sum
+    within each day over its minutes, offset by the days before.
     """
     minute = minute_bucket()
     per_minute = snapshots.groupBy(minute.alias("minute")).agg(
         F.countDistinct(KEY).alias("station_count"), F.count(F.lit(1)).alias("snapshot_count"))
     firsts = (snapshots.groupBy(KEY).agg(F.min(minute).alias("minute"))
               .groupBy("minute").agg(F.count(F.lit(1)).alias("new_stations")))
-    w = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
-    joined = per_minute.join(firsts, "minute", "left")
-    known = F.sum(F.coalesce(F.col("new_stations"), F.lit(0))).over(w).cast("long")
-    return (joined.withColumn("known_stations", known)
+    joined = (per_minute.join(firsts, "minute", "left")
+              .withColumn("new_stations", F.coalesce(F.col("new_stations"), F.lit(0)))
+              .withColumn("_day", F.to_date("minute")))
+    days = joined.groupBy("_day").agg(F.sum("new_stations").alias("_day_new"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("_day", F.coalesce(F.sum("_day_new").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    known = (F.col("_offset") + F.sum("new_stations").over(within)).cast("long")
+    return (joined.join(offsets, "_day")
+            .withColumn("known_stations", known)
             .select("minute", "station_count", "snapshot_count", "known_stations",
                     ratio_pct(F.col("station_count"), F.col("known_stations")).alias("coverage_pct")))
 

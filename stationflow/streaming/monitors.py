@@ -144,12 +144,22 @@ def freshness_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
 
 def freshness_result(wh: Warehouse) -> DataFrame:
-    """Empty 10-minute windows between the first and the last window holding data."""
+    """Empty 10-minute windows between the first and the last window holding data.
+
+    The candidate windows are generated day by day (one row per day, then
+    that day's windows), so the grid is built in parallel over the days.
+    """
     seen = wh.table("windows")
     step = int(WINDOW.total_seconds())
     span = seen.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    grid = span.select(F.explode(F.sequence(F.unix_seconds("lo"), F.unix_seconds("hi"), F.lit(step)))
-                       .alias("s")).select(F.timestamp_seconds("s").alias("window_start"))
+    days = span.select("lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day"))
+    per_day = 86400 // step
+    grid = (days.repartition("day")
+            .select("lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(per_day - 1))).alias("i"), "day")
+            .select("lo", "hi", (F.unix_seconds(F.to_timestamp("day")) + F.col("i") * step).alias("s"))
+            .select("lo", "hi", F.timestamp_seconds("s").alias("window_start"))
+            .filter((F.col("window_start") >= F.col("lo")) & (F.col("window_start") <= F.col("hi")))
+            .select("window_start"))
     empty = grid.join(seen.select("window_start"), "window_start", "left_anti")
     return empty.select("window_start",
                         (F.col("window_start") + F.make_dt_interval(secs=F.lit(step))).alias("window_end"))
