@@ -14,8 +14,9 @@ change:
   newest collection time seen so far;
 * freshness alerts -- keeps the set of 10-minute windows holding data;
   alerts are the empty windows between the first and the last;
-* saturation events -- recomputes the events of the stations the batch
-  touched from their stored rows and replaces those stations' events.
+* saturation events -- recomputes the events of the collection dates from
+  the batch's earliest one onward, seeded with each station's last earlier
+  row, and overwrites just those date partitions.
 """
 
 from __future__ import annotations
@@ -171,31 +172,64 @@ def start_freshness_stream(wh: Warehouse, snapshots: DataFrame, checkpoint: str)
 
 # -- saturation events -------------------------------------------------------------
 
-def saturation_events(rows: DataFrame) -> DataFrame:
-    """Events where a station becomes saturated or clears, in collected_at order."""
+def saturation_events(rows: DataFrame, keep=None) -> DataFrame:
+    """Events where a station becomes saturated or clears, in collected_at order.
+
+    `keep` optionally limits which rows may produce an event (others only
+    serve as previous rows).
+    """
     base = rows.select("station_code", "collected_at", "snapshot_id", "bikes_available", "capacity",
-                       (F.col("docks_available") == 0).alias("sat"))
+                       (F.col("docks_available") == 0).alias("sat"),
+                       (keep if keep is not None else F.lit(True)).alias("_keep"))
     prev = sequences.with_previous(base, ["sat", "collected_at"])
-    changed = prev.filter((F.col("prev_collected_at").isNull() & F.col("sat")) |
-                          (F.col("prev_collected_at").isNotNull() & ~F.col("sat").eqNullSafe(F.col("prev_sat"))))
+    changed = prev.filter(F.col("_keep") & (
+        (F.col("prev_collected_at").isNull() & F.col("sat")) |
+        (F.col("prev_collected_at").isNotNull() & ~F.col("sat").eqNullSafe(F.col("prev_sat")))))
     return changed.select("station_code", F.col("collected_at").alias("event_at"),
                           F.when(F.col("sat"), "saturated").otherwise("cleared").alias("event"),
                           "bikes_available", "capacity")
 
 
 def saturation_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Recompute events from the earliest collection date the batch touched onward.
+
+    Events are stored per collection date. A batch can only change events on
+    or after its earliest date d0, so only those dates are recomputed: from
+    the stored rows of dates >= d0 plus, per station, its last row before d0
+    (kept in a small per-(station, date) ``tails`` table). Each recomputed
+    date gets a marker row, so a date whose events all disappeared is still
+    overwritten. A live batch touches today only and costs one day of rows.
+    """
     _store_rows(wh, batch, batch_id)
-    stations = batch.select("station_code").distinct()
-    rows = _rows(wh).join(stations, "station_code", "left_semi")
-    fresh = saturation_events(rows)
-    existing = wh.table("events")
-    if existing is not None:
-        version = existing.agg(F.max("version")).first()[0]
-        current = existing.filter(F.col("version") == version).drop("version")
-        fresh = fresh.unionByName(current.join(stations, "station_code", "left_anti"))
-    (fresh.withColumn("version", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(wh.path("events")))
+    d0 = batch.agg(F.min(F.to_date("collected_at"))).first()[0]
+    if d0 is None:
+        return
+    rows = _rows(wh)
+    recent = rows.filter(F.col("collected_date") >= F.lit(d0))
+    # Per-(station, date) last rows, refreshed for the recomputed dates.
+    tails = (recent.groupBy("station_code", "collected_date")
+             .agg(F.max(F.struct("collected_at", "snapshot_id", "bikes_available", "capacity",
+                                 "docks_available")).alias("t"))
+             .select("station_code", "collected_date", "t.*"))
+    wh.overwrite_partitions("tails", tails, ["collected_date"])
+    stored_tails = wh.table("tails")
+    context = (stored_tails.filter(F.col("collected_date") < F.lit(d0))
+               .groupBy("station_code")
+               .agg(F.max(F.struct("collected_at", "snapshot_id", "bikes_available", "capacity",
+                                   "docks_available")).alias("t"))
+               .select("station_code", "t.*", F.lit(True).alias("_context")))
+    current = recent.select("station_code", "collected_at", "snapshot_id", "bikes_available", "capacity",
+                            "docks_available", F.lit(False).alias("_context"))
+    timeline = current.unionByName(context)
+    events = (saturation_events(timeline, keep=~F.col("_context"))
+              .withColumn("collected_date", F.to_date("event_at")))
+    dates = recent.select("collected_date").distinct()
+    markers = dates.select(F.lit(None).cast("string").alias("station_code"),
+                           F.lit(None).cast("timestamp").alias("event_at"),
+                           F.lit(None).cast("string").alias("event"),
+                           F.lit(None).cast("int").alias("bikes_available"),
+                           F.lit(None).cast("int").alias("capacity"), "collected_date")
+    wh.overwrite_partitions("events", events.unionByName(markers).checkpoint(eager=True), ["collected_date"])
 
 
 def start_saturation_stream(wh: Warehouse, snapshots: DataFrame, checkpoint: str) -> StreamingQuery:
@@ -203,6 +237,5 @@ def start_saturation_stream(wh: Warehouse, snapshots: DataFrame, checkpoint: str
 
 
 def saturation_result(wh: Warehouse) -> DataFrame:
-    table = wh.table("events")
-    version = table.agg(F.max("version")).first()[0]
-    return table.filter(F.col("version") == version).drop("version")
+    return (wh.table("events").filter(F.col("station_code").isNotNull())
+            .select("station_code", "event_at", "event", "bikes_available", "capacity"))
