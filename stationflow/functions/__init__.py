@@ -1,5 +1,5 @@
 """Column expressions shared by the operators."""
 
 from stationflow.functions.rounding import (
-    floor_div, round_half_away, mean_places, occupancy_units, scaled,
+    floor_div, mean_places, occupancy_units, round_half_away, round_ratio, scaled,
 )

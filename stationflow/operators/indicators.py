@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.rounding import (
-    decimal_units, mean_places, occupancy_units, ratio_pct, round_half_away, scaled,
+    decimal_units, mean_places, occupancy_units, ratio_pct, round_ratio, scaled,
 )
 from stationflow.functions.station import (
     count_where, is_electric_only, is_empty, is_incoherent, is_saturated,
@@ -58,7 +58,7 @@ def overview_measures():
 
 
 def finish_overview(df: DataFrame, extra: list | None = None) -> DataFrame:
-    pct = scaled(round_half_away(F.col("_s_occ"), F.col("_n_occ") * 10), 1, 6)
+    pct = scaled(round_ratio(F.col("_s_occ"), F.col("_n_occ"), divisor=10), 1, 6)
     return df.select(*(extra or []), *OVERVIEW_COLUMNS[:-1], pct.alias("occupancy_pct"))
 
 
@@ -124,7 +124,7 @@ def _avg_bikes_1dp():
 
 
 def _occ_pct_1dp():
-    return scaled(round_half_away(F.col("_s_o"), F.col("_n_o") * 10), 1, 6).alias("occupancy_pct")
+    return scaled(round_ratio(F.col("_s_o"), F.col("_n_o"), divisor=10), 1, 6).alias("occupancy_pct")
 
 
 def hourly_network_profile(snapshots: DataFrame, as_of,

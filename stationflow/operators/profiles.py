@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.rounding import (
-    floor_div, mean_places, occupancy_units, ratio_pct, round_half_away, scaled,
+    floor_div, mean_places, occupancy_units, ratio_pct, round_ratio, scaled,
 )
 from stationflow.functions.station import (
     count_where, is_electric_only, is_empty, is_incoherent, is_saturated, occupancy_rate,
@@ -173,7 +173,7 @@ def station_hour_heatmap(snapshots: DataFrame, as_of, window: dt.timedelta = dt.
         F.sum(occ).alias("_s_o"), F.count(occ).alias("_n_o"),
         F.sum("bikes_available").alias("_s_b"), F.count("bikes_available").alias("_n_b"))
     return agg.select(KEY, "day_of_week", "hour_of_day", "snapshot_count",
-                      scaled(round_half_away(F.col("_s_o"), F.col("_n_o") * 10), 1, 6).alias("occupancy_pct"),
+                      scaled(round_ratio(F.col("_s_o"), F.col("_n_o"), divisor=10), 1, 6).alias("occupancy_pct"),
                       mean_places(F.col("_s_b"), F.col("_n_b"), 1, 6).alias("avg_bikes"))
 
 
