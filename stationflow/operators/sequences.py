@@ -7,9 +7,10 @@ the timeline of a station is cut into time chunks (an hour by default):
 
 1. inside a chunk, ``lag`` / running ``last`` over a window partitioned by
    (station, chunk) -- small sorts bounded by the reporting rate;
-2. each chunk's last value is found with a partial aggregation, and carried
-   into the following chunks by a window over the chunk table (one row per
-   station and hour, bounded by the time span, not by the row count);
+2. the same window pass marks each chunk's last row and its tail value; the
+   tails are carried into the following chunks by a window over the chunk
+   table (one row per station and hour, bounded by the time span, not by
+   the row count);
 3. the carried value fills the rows that had none inside their chunk.
 
 Runs of equal readings and episodes are identified the same way: the start
@@ -38,28 +39,29 @@ def carry_last(df: DataFrame, key: str, chunk: Column, order: list[Column], valu
     Rows are ordered by `order` within `key`; `chunk` must be a
     non-decreasing function of that order (a time bucket of the first order
     column). Works for any number of rows per key.
+
+    One window pass over (key, chunk) gives both the value carried inside
+    the chunk and, on each chunk's last row, the chunk's tail; the tails
+    (one row per key and chunk) are carried across chunks by a second,
+    small window and joined back on (key, chunk).
     """
     order_names = [f"_ord{i}" for i in range(len(order))]
     d = df.withColumn("_chunk", chunk)
     for name, o in zip(order_names, order):
         d = d.withColumn(name, o)
     d = d.withColumn("_val", value)
-    within_w = Window.partitionBy(key, "_chunk").orderBy(*order_names)
-    frame = within_w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    d = d.withColumn("_within", F.last("_val", ignorenulls=True).over(frame))
-    tails = (d.filter(F.col("_val").isNotNull())
-             .groupBy(key, "_chunk")
-             .agg(F.max(F.struct(*[F.col(n) for n in order_names], F.col("_val").alias("v")))
-                  .alias("_tail")))
-    chunks = d.select(key, "_chunk").distinct()
-    chunk_table = chunks.join(tails, [key, "_chunk"], "left")
-    chunk_w = (Window.partitionBy(key).orderBy("_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carried = chunk_table.select(
-        key, "_chunk", F.last(F.col("_tail.v"), ignorenulls=True).over(chunk_w).alias("_carry"))
+    w = Window.partitionBy(key, "_chunk").orderBy(*order_names)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    d = (d.withColumn("_tail", F.last("_val", ignorenulls=True).over(upto))
+         .withColumn("_last_in_chunk", F.lead(F.lit(1)).over(w).isNull())
+         .withColumn("_within", F.col("_tail") if inclusive else F.last("_val", ignorenulls=True).over(before)))
+    chunk_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (d.filter(F.col("_last_in_chunk"))
+               .select(key, "_chunk", F.last("_tail", ignorenulls=True).over(chunk_w).alias("_carry")))
     joined = d.join(carried, [key, "_chunk"], "left")
     return (joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry")))
-            .drop("_chunk", "_val", "_within", "_carry", *order_names))
+            .drop("_chunk", "_val", "_within", "_carry", "_tail", "_last_in_chunk", *order_names))
 
 
 def with_previous(df: DataFrame, columns: list[str], key: str = KEY, ts: str = TS,
