@@ -1,7 +1,7 @@
 """Latest state per station.
 
-The newest row of a station is found with ``max(struct(order..., row))`` in
-a group-by, not a window: the aggregation is partial on the map side, so a
+The newest row of a station is found with ``max_by(row, order)`` in a
+group-by, not a window: the aggregation is partial on the map side, so a
 station holding a third of all rows contributes one candidate per task
 instead of shipping all its rows into one sorted partition.
 """
@@ -18,10 +18,10 @@ def newest_per_key(df: DataFrame, key: list[str], order: list[Column | str],
                    columns: list[str]) -> DataFrame:
     """Per key, the row with the greatest `order` tuple; returns key + columns."""
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                      F.struct(*[F.col(c) for c in columns]).alias("_row"))
-    best = df.groupBy(*key).agg(F.max(packed).alias("_best"))
-    return best.select(*key, *[F.col("_best._row")[c].alias(c) for c in columns if c not in key])
+    ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
+    row = F.struct(*[F.col(c) for c in columns])
+    best = df.groupBy(*key).agg(F.max_by(row, ordering).alias("_row"))
+    return best.select(*key, *[F.col("_row")[c].alias(c) for c in columns if c not in key])
 
 
 def latest_station_state(snapshots: DataFrame) -> DataFrame:

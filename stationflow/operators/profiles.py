@@ -78,10 +78,10 @@ def station_lifecycle(snapshots: DataFrame, as_of, active_within: dt.timedelta =
         F.min(TS).alias("first_seen"), F.max(TS).alias("last_seen"),
         F.countDistinct(utc_date()).alias("active_days"),
         F.count(F.lit(1)).alias("snapshot_count"),
-        F.max(F.struct(*order, F.col("capacity").alias("cap"))).alias("_newest"))
+        F.max_by(F.col("capacity"), F.struct(*order)).alias("_capacity_now"))
     since = ts_lit(as_of) - F.make_dt_interval(secs=F.lit(active_within.total_seconds()))
     return agg.select(KEY, "first_seen", "last_seen", "active_days", "snapshot_count",
-                      F.col("_newest.cap").cast("int").alias("capacity_now"),
+                      F.col("_capacity_now").cast("int").alias("capacity_now"),
                       (F.col("last_seen") >= since).alias("is_active"))
 
 

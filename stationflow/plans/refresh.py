@@ -36,7 +36,10 @@ def _rows_of_dates(warehouse: Warehouse, dates: list) -> DataFrame:
     """History rows collected on `dates` (partition-pruned on the appended rows)."""
     lo = min(dates)
     hi = max(dates) + dt.timedelta(days=1)
-    return warehouse.history(since=lo, until=hi).filter(F.to_date("collected_at").isin(dates))
+    rows = warehouse.history(since=lo, until=hi)
+    if len(set(dates)) == (hi - lo).days:
+        return rows  # the dates form one contiguous range: the bounds already select them
+    return rows.filter(F.to_date("collected_at").isin(dates))
 
 
 _BUILDERS = {
