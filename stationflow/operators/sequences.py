@@ -91,6 +91,60 @@ def _order_of(df: DataFrame, ts: str = TS) -> list[Column]:
     return [F.col(ts)] + ([F.col("snapshot_id")] if "snapshot_id" in df.columns else [])
 
 
+def segment_runs(df: DataFrame, fields: list[str], starts, key: str = KEY, ts: str = TS,
+                 chunk: str = "hour") -> DataFrame:
+    """Split each station's timeline into runs in one chunked window pass.
+
+    `starts(cur, prev)` gets two structs of `fields` (the row and the
+    station's previous row, null for its first row) and says whether the row
+    opens a new run. Adds prev_<field> for each field, ``run_start_flag`` and
+    ``run_start`` = (collected_at, id) of the opening row of the row's run.
+
+    Inside a chunk, lag and running "last start" come from one window; the
+    chunk table (one row per station and chunk) decides whether each chunk's
+    first row opens a run -- which needs the previous chunk's last row -- and
+    carries the last opening forward, so runs may span any number of chunks.
+    """
+    tiebreak = ["snapshot_id"] if "snapshot_id" in df.columns else []
+    order = [F.col(ts)] + [F.col(c) for c in tiebreak]
+    marker = F.struct(*[o.alias(f"m{i}") for i, o in enumerate(order)])
+    d = (df.withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
+         .withColumn("_cur", F.struct(*[F.col(f).alias(f) for f in fields]))
+         .withColumn("_marker", marker))
+    w = Window.partitionBy(key, "_chunk").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = (d.withColumn("_lag", F.lag("_cur").over(w))
+         .withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull())
+         .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+         .withColumn("_first_cur", F.first("_cur").over(whole))
+         .withColumn("_first_marker", F.first("_marker").over(whole)))
+    d = d.withColumn("_s_local", F.when(~F.col("_is_first"),
+                                        F.coalesce(starts(F.col("_cur"), F.col("_lag")), F.lit(False))))
+    d = d.withColumn("_m_local", F.last(F.when(F.col("_s_local"), F.col("_marker")), ignorenulls=True).over(upto))
+    cw = Window.partitionBy(key).orderBy("_chunk")
+    chunks = (d.filter(F.col("_is_last"))
+              .select(key, "_chunk", "_first_cur", "_first_marker", F.col("_m_local").alias("_tail_local"),
+                      F.col("_cur").alias("_last_cur"))
+              .withColumn("_carry_prev", F.lag("_last_cur").over(cw))
+              .withColumn("_first_start", F.coalesce(starts(F.col("_first_cur"), F.col("_carry_prev")),
+                                                     F.lit(False))))
+    chunks = (chunks.withColumn("_tail_marker", F.coalesce(
+                  F.col("_tail_local"), F.when(F.col("_first_start"), F.col("_first_marker"))))
+              .withColumn("_carry_marker", F.last("_tail_marker", ignorenulls=True).over(
+                  cw.rowsBetween(Window.unboundedPreceding, -1)))
+              .select(key, "_chunk", "_carry_prev", "_first_start", "_carry_marker"))
+    j = d.drop("_first_cur").join(chunks, [key, "_chunk"], "left")
+    prev = F.when(F.col("_is_first"), F.col("_carry_prev")).otherwise(F.col("_lag"))
+    flag = F.when(F.col("_is_first"), F.coalesce(F.col("_first_start"), F.lit(True))).otherwise(F.col("_s_local"))
+    start = F.coalesce(F.col("_m_local"), F.when(F.col("_first_start"), F.col("_first_marker")),
+                       F.col("_carry_marker"))
+    out = (j.withColumn("_prev", prev).withColumn("run_start_flag", flag).withColumn("run_start", start))
+    return (out.select("*", *[F.col("_prev")[f].alias("prev_" + f) for f in fields])
+            .drop("_chunk", "_cur", "_marker", "_lag", "_is_first", "_is_last", "_first_marker", "_s_local",
+                  "_m_local", "_carry_prev", "_first_start", "_carry_marker", "_prev"))
+
+
 def with_run_start(df: DataFrame, starts: Column, key: str = KEY, ts: str = TS) -> DataFrame:
     """Add run_start = (ts, id) of the latest row at or before each row where `starts` holds."""
     order = _order_of(df, ts)
@@ -115,9 +169,8 @@ def condition_episodes(snapshots: DataFrame, condition: Column) -> DataFrame:
     """
     base = snapshots.select(KEY, TS, *(["snapshot_id"] if "snapshot_id" in snapshots.columns else []),
                             F.coalesce(condition, F.lit(False)).alias("cond"))
-    prev = with_previous(base, ["cond"])
-    starts = F.col("cond") & ~F.coalesce(F.col("prev_cond"), F.lit(False))
-    runs = with_run_start(prev, starts)
+    runs = segment_runs(base, ["cond"],
+                        lambda cur, prev: cur["cond"] & ~F.coalesce(prev["cond"], F.lit(False)))
     episodes = (runs.filter(F.col("cond"))
                 .groupBy(KEY, "run_start")
                 .agg(F.min(TS).alias("start_at"), F.max(TS).alias("end_at"),
@@ -196,9 +249,14 @@ def stuck_readings(snapshots: DataFrame, min_duration: dt.timedelta = dt.timedel
     """Runs of consecutive rows with identical readings lasting at least `min_duration`."""
     base = snapshots.select(KEY, TS, *(["snapshot_id"] if "snapshot_id" in snapshots.columns else []),
                             *FROZEN)
-    prev = with_previous(base, FROZEN + [TS])
-    starts = F.col("prev_" + TS).isNull() | ~_not_distinct(FROZEN)
-    runs = with_run_start(prev, starts)
+
+    def differs(cur, prev):
+        same = F.lit(True)
+        for f in FROZEN:
+            same = same & cur[f].eqNullSafe(prev[f])
+        return prev.isNull() | ~same
+
+    runs = segment_runs(base, FROZEN, differs)
     agg = runs.groupBy(KEY, "run_start").agg(
         F.min(TS).alias("run_start_at"), F.max(TS).alias("run_end"),
         F.count(F.lit(1)).alias("snapshot_count"),
@@ -219,14 +277,20 @@ ATTRIBUTES = ["station_name", "capacity", "latitude", "longitude"]
 def station_attribute_history(snapshots: DataFrame) -> DataFrame:
     """Versions of (name, capacity, coordinates) per station with validity intervals.
 
-    Version starts are found with the chunked previous-row search; only the
-    start rows (one per change) reach the per-station window that numbers
-    them and links each to the next.
+    Version starts are found in one chunked pass (``segment_runs``); only
+    the start rows (one per change) reach the per-station window that
+    numbers them and links each to the next.
     """
     base = snapshots.select(KEY, TS, *(["snapshot_id"] if "snapshot_id" in snapshots.columns else []),
                             *ATTRIBUTES)
-    prev = with_previous(base, ATTRIBUTES + [TS])
-    starts = prev.filter(F.col("prev_" + TS).isNull() | ~_not_distinct(ATTRIBUTES))
+
+    def differs(cur, prev):
+        same = F.lit(True)
+        for f in ATTRIBUTES:
+            same = same & cur[f].eqNullSafe(prev[f])
+        return prev.isNull() | ~same
+
+    starts = segment_runs(base, ATTRIBUTES, differs).filter(F.col("run_start_flag"))
     order = _order_of(starts)
     w = Window.partitionBy(KEY).orderBy(*order)
     return starts.select(
