@@ -14,11 +14,32 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.timecols import ts_lit
 from stationflow.operators import (
-    approx, clustering, forecasting, geo, indicators, latest, profiles, ranking, rollups, sequences, topic,
+    approx, clustering, forecasting, geo, indicators, latest, loader, profiles, quality, ranking, rollups,
+    sequences, topic,
 )
-from stationflow.session import ensure_utc, shared_root
-from stationflow.sources.tables import read_messages, read_offsets, read_snapshots
+from stationflow.operators.loader import rejected
+from stationflow.operators.ranking import RANKING_COLUMNS
+from stationflow.operators.rollups import DAILY_COLUMNS, HOURLY_COLUMNS
+from stationflow.plans.ingest import (
+    QUARANTINE_COLUMNS, RECORD_COORDS, decode_records, ingest, ingest_pages, inserted_by, load_records,
+    records_after_offsets,
+)
+from stationflow.plans.maintenance import replay_messages, rewrite_history, unify_status_rows
+from stationflow.plans.refresh import append_ranking, refresh_rollups, write_ranking_history
+from stationflow.plans.refresh import refresh_cycle as run_refresh_cycle
+from stationflow.plans.warehouse import Warehouse
+from stationflow.schemas import SNAPSHOT_COLUMNS
+from stationflow.session import ensure_utc, new_run_folder, shared_root
+from stationflow.sources.pages import MESSAGE_COLUMNS
+from stationflow.sources.pages import collect_station_pages as collect_pages
+from stationflow.sources.sinks import publish_to_files
+from stationflow.sources.tables import (
+    MESSAGES, SNAPSHOTS, read_messages, read_offsets, read_pages, read_snapshots, table_path,
+)
+from stationflow.streaming import ingest_stream, monitors
+from stationflow.streaming import sources as stream_sources
 
 AS_OF = "2026-04-02 18:00:00"
 DAY_START = "2026-04-01 18:05:00"
@@ -51,9 +72,6 @@ def stale_stations(spark: SparkSession, data_dir: str, as_of=AS_OF,
 
 def compute_station_ranking(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """The 24-hour ranking run at as_of, appended to a ranking history; returns the stored run."""
-    from stationflow.plans.refresh import append_ranking
-    from stationflow.operators.ranking import RANKING_COLUMNS
-    from stationflow.functions.timecols import ts_lit
     wh = _warehouse(spark, data_dir, "ranking")
     append_ranking(wh, as_of)
     table = wh.table("ranking")
@@ -290,7 +308,6 @@ def topic_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_reasons_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected topic records per publish hour and reason."""
-    from stationflow.plans.ingest import decode_records
     ensure_utc(spark)
     return topic.rejection_reasons_hourly(decode_records(read_messages(spark, data_dir)))
 
@@ -303,7 +320,6 @@ def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, failures, records and stations per landed collection cycle."""
-    from stationflow.sources.tables import read_pages
     ensure_utc(spark)
     return topic.page_fetch_audit(read_pages(spark, data_dir))
 
@@ -338,9 +354,6 @@ def empty_risk_next_hour(spark: SparkSession, data_dir: str, cutoff=CUTOFF) -> D
 # --- loads ----------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, data_dir: str, name: str):
-    from stationflow.plans.warehouse import Warehouse
-    from stationflow.session import new_run_folder
-    from stationflow.sources.tables import SNAPSHOTS, table_path
     ensure_utc(spark)
     return Warehouse(spark, new_run_folder(spark, name), seed_history=table_path(data_dir, SNAPSHOTS))
 
@@ -351,8 +364,6 @@ def _loaded_at():
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record the load rejects, with all its reasons, kept in a quarantine table."""
-    from stationflow.operators.loader import rejected
-    from stationflow.plans.ingest import QUARANTINE_COLUMNS, RECORD_COORDS, decode_records
     wh = _warehouse(spark, data_dir, "quarantine")
     rows = rejected(decode_records(read_messages(spark, data_dir))).select(*QUARANTINE_COLUMNS)
     wh.append("quarantine", rows, keys=RECORD_COORDS)
@@ -361,7 +372,6 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """received / inserted / duplicate / rejected of one load of the whole topic."""
-    from stationflow.plans.ingest import decode_records, load_records
     ensure_utc(spark)
     decoded = decode_records(read_messages(spark, data_dir))
     stamp = F.current_timestamp()
@@ -374,7 +384,6 @@ def ingest_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes history, latest state, quarantine, run counts and read positions
     under the shared folder; returns the rows the load appended.
     """
-    from stationflow.plans.ingest import ingest, inserted_by
     wh = _warehouse(spark, data_dir, "ingest")
     loaded_at = _loaded_at()
     ingest(wh, read_messages(spark, data_dir), loaded_at)
@@ -383,7 +392,6 @@ def ingest_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_ingest_from_offsets(spark: SparkSession, data_dir: str, group_id: str = "dag-ingest") -> DataFrame:
     """Load only the records a consumer group has not committed yet; returns appended rows."""
-    from stationflow.plans.ingest import ingest, inserted_by, records_after_offsets
     wh = _warehouse(spark, data_dir, "resume")
     loaded_at = _loaded_at()
     todo = records_after_offsets(read_messages(spark, data_dir), read_offsets(spark, data_dir), group_id)
@@ -393,8 +401,6 @@ def resume_ingest_from_offsets(spark: SparkSession, data_dir: str, group_id: str
 
 def upsert_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state after merging all accepted topic records into the stored state."""
-    from stationflow.operators import loader
-    from stationflow.plans.ingest import decode_records
     wh = _warehouse(spark, data_dir, "latest")
     decoded = decode_records(read_messages(spark, data_dir))
     stamp = F.lit(_loaded_at().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
@@ -404,25 +410,21 @@ def upsert_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.latest()
 
 
-def collect_station_pages(spark: SparkSession, data_dir: str, topic: str = "station-availability") -> DataFrame:
-    """Keyed station messages from the landed API pages, published to a landed topic folder.
+def collect_station_pages(spark: SparkSession, data_dir: str,
+                          topic_name: str = "station-availability") -> DataFrame:
+    """Keyed station messages from the landed API pages, also published to a landed topic folder.
 
-    Returns the messages read back from the folder they were published to.
+    The messages are checkpointed once, so the published records and the
+    returned rows are the same computation.
     """
-    from stationflow.session import new_run_folder
-    from stationflow.sources.pages import MESSAGE_COLUMNS, collect_station_pages as collect
-    from stationflow.sources.sinks import publish_to_files
-    from stationflow.sources.tables import read_pages
     ensure_utc(spark)
-    messages = collect(read_pages(spark, data_dir)).checkpoint(eager=True)
-    publish_to_files(messages, new_run_folder(spark, "topic"), topic)
+    messages = collect_pages(read_pages(spark, data_dir)).checkpoint(eager=True)
+    publish_to_files(messages, new_run_folder(spark, "topic"), topic_name)
     return messages.select(*MESSAGE_COLUMNS)
 
 
 def load_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed pages straight into a warehouse seeded with the history; returns appended rows."""
-    from stationflow.plans.ingest import ingest_pages, inserted_by
-    from stationflow.sources.tables import read_pages
     wh = _warehouse(spark, data_dir, "pages")
     loaded_at = _loaded_at()
     ingest_pages(wh, read_pages(spark, data_dir), loaded_at)
@@ -449,8 +451,6 @@ def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Over a stored history every date counts as touched (an initial build);
     after a load only the pending dates are refreshed (``plans.refresh``).
     """
-    from stationflow.plans.refresh import refresh_rollups
-    from stationflow.operators.rollups import HOURLY_COLUMNS
     wh = _warehouse(spark, data_dir, "hourly")
     refresh_rollups(wh, _history_dates(wh), tables=("hourly",))
     return wh.table("hourly").select(*HOURLY_COLUMNS)
@@ -458,8 +458,6 @@ def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup table, built date partition by date partition; returns the table."""
-    from stationflow.plans.refresh import refresh_rollups
-    from stationflow.operators.rollups import DAILY_COLUMNS
     wh = _warehouse(spark, data_dir, "daily")
     refresh_rollups(wh, _history_dates(wh), tables=("daily",))
     return wh.table("daily").select(*DAILY_COLUMNS)
@@ -467,7 +465,6 @@ def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Warn-only checks: bikes above capacity and recent data, over the last 10 minutes."""
-    from stationflow.operators import quality
     checks = quality.data_quality_checks(_snapshots(spark, data_dir), as_of)
     rows = checks.collect()
     quality.log_warnings(rows)
@@ -476,16 +473,13 @@ def data_quality_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
 
 def refresh_cycle(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Rollups, ranking run and quality checks at one as_of; returns the checks."""
-    from stationflow.plans.refresh import refresh_cycle as cycle
     wh = _warehouse(spark, data_dir, "cycle")
     _seed_pending(wh)
-    return cycle(wh, as_of)
+    return run_refresh_cycle(wh, as_of)
 
 
 def ranking_backfill(spark: SparkSession, data_dir: str, day_start=DAY_START, count: int = 288) -> DataFrame:
     """Ranking history as if a run had been computed every 5 minutes over one day."""
-    from stationflow.plans.refresh import write_ranking_history
-    from stationflow.operators.ranking import RANKING_COLUMNS
     wh = _warehouse(spark, data_dir, "backfill")
     runs = ranking.ranking_runs(wh.history(), day_start, dt.timedelta(minutes=5), count)
     write_ranking_history(wh, runs)
@@ -496,9 +490,6 @@ def ranking_backfill(spark: SparkSession, data_dir: str, day_start=DAY_START, co
 
 def rebuild_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history partitioned by date and sorted for station lookups; returns it."""
-    from stationflow.plans.maintenance import rewrite_history
-    from stationflow.schemas import SNAPSHOT_COLUMNS
-    from stationflow.session import new_run_folder
     target = new_run_folder(spark, "history")
     rewrite_history(_snapshots(spark, data_dir), target)
     return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS, "collected_date")
@@ -506,25 +497,20 @@ def rebuild_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_status_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """History with one spelling of the closed status."""
-    from stationflow.plans.maintenance import unify_status_rows
     return unify_status_rows(_snapshots(spark, data_dir))
 
 
-def replay_history_to_topic(spark: SparkSession, data_dir: str, topic: str = "station-availability") -> DataFrame:
+def replay_history_to_topic(spark: SparkSession, data_dir: str,
+                            topic_name: str = "station-availability") -> DataFrame:
     """Stored snapshots as keyed station messages, published to a landed topic folder."""
-    from stationflow.plans.maintenance import replay_messages
-    from stationflow.session import new_run_folder
-    from stationflow.sources.sinks import publish_to_files
     messages = replay_messages(_snapshots(spark, data_dir)).checkpoint(eager=True)
-    publish_to_files(messages, new_run_folder(spark, "replay"), topic)
+    publish_to_files(messages, new_run_folder(spark, "replay"), topic_name)
     return messages
 
 
 # --- streams --------------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, data_dir: str, name: str):
-    from stationflow.plans.warehouse import Warehouse
-    from stationflow.session import new_run_folder
     ensure_utc(spark)
     root = new_run_folder(spark, name)
     return Warehouse(spark, root), root + "/_checkpoint"
@@ -537,42 +523,30 @@ def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     what is available and stops (availableNow), resuming from its checkpoint
     when started again.
     """
-    from stationflow.plans.warehouse import Warehouse
-    from stationflow.session import new_run_folder
-    from stationflow.sources.tables import MESSAGES, SNAPSHOTS, table_path
-    from stationflow.streaming import ingest_stream, sources
-    from stationflow.schemas import SNAPSHOT_COLUMNS
     ensure_utc(spark)
     root = new_run_folder(spark, "ingest-stream")
     wh = Warehouse(spark, root, seed_history=table_path(data_dir, SNAPSHOTS))
-    stream = sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
+    stream = stream_sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
     ingest_stream.start_ingest_stream(wh, stream, root + "/_checkpoint").awaitTermination()
     return wh.own_history().select(*SNAPSHOT_COLUMNS)
 
 
 def ingest_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of received, inserted, duplicate and rejected records of the streamed load."""
-    from stationflow.plans.warehouse import Warehouse
-    from stationflow.session import new_run_folder
-    from stationflow.sources.tables import MESSAGES, SNAPSHOTS, table_path
-    from stationflow.streaming import ingest_stream, sources
     ensure_utc(spark)
     root = new_run_folder(spark, "counts-stream")
     wh = Warehouse(spark, root, seed_history=table_path(data_dir, SNAPSHOTS))
-    stream = sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
+    stream = stream_sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
     ingest_stream.start_ingest_stream(wh, stream, root + "/_checkpoint").awaitTermination()
     return ingest_stream.stream_totals(wh)
 
 
 def _snapshot_stream(spark: SparkSession, data_dir: str):
-    from stationflow.sources.tables import SNAPSHOTS, table_path
-    from stationflow.streaming import sources
-    return sources.landed_snapshots(spark, table_path(data_dir, SNAPSHOTS), max_files_per_trigger=1)
+    return stream_sources.landed_snapshots(spark, table_path(data_dir, SNAPSHOTS), max_files_per_trigger=1)
 
 
 def hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup kept current from the snapshot stream."""
-    from stationflow.streaming import monitors
     wh, ck = _stream_run(spark, data_dir, "hourly-stream")
     monitors.start_hourly_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
     return monitors.hourly_result(wh)
@@ -580,7 +554,6 @@ def hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state per station kept current from the snapshot stream."""
-    from stationflow.streaming import monitors
     wh, ck = _stream_run(spark, data_dir, "latest-stream")
     monitors.start_latest_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
     return wh.latest()
@@ -588,7 +561,6 @@ def latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_overview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network overview after the last batch of the snapshot stream."""
-    from stationflow.streaming import monitors
     wh, ck = _stream_run(spark, data_dir, "overview-stream")
     monitors.start_overview_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
     return monitors.overview_result(wh)
@@ -596,7 +568,6 @@ def network_overview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-minute windows without any snapshot, from the snapshot stream."""
-    from stationflow.streaming import monitors
     wh, ck = _stream_run(spark, data_dir, "freshness-stream")
     monitors.start_freshness_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
     return monitors.freshness_result(wh)
@@ -604,7 +575,6 @@ def freshness_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saturation_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saturated / cleared events per station from the snapshot stream."""
-    from stationflow.streaming import monitors
     wh, ck = _stream_run(spark, data_dir, "saturation-stream")
     monitors.start_saturation_stream(wh, _snapshot_stream(spark, data_dir), ck).awaitTermination()
     return monitors.saturation_result(wh)

@@ -13,9 +13,9 @@ the timeline of a station is cut into time chunks (an hour by default):
    the row count);
 3. the carried value fills the rows that had none inside their chunk.
 
-Runs of equal readings and episodes are identified the same way: the start
-of the run a row belongs to is the latest run start at or before it, which
-is a carried maximum, and runs are then closed with ordinary group-bys.
+Runs of equal readings and episodes are identified in one such pass
+(``segment_runs``): each row learns the opening row of its run, and runs
+are then closed with ordinary group-bys.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.rounding import ratio_pct
 from stationflow.functions.station import unified_status
-from stationflow.functions.timecols import hour_bucket, utc_date, whole_seconds
+from stationflow.functions.timecols import as_utc, hour_bucket, ts_lit, utc_date, whole_seconds
+from stationflow.operators.latest import newest_per_key
+from stationflow.operators.timegrid import ceil_slot, grid_time
 
 KEY = "station_code"
 TS = "collected_at"
@@ -145,21 +148,6 @@ def segment_runs(df: DataFrame, fields: list[str], starts, key: str = KEY, ts: s
                   "_m_local", "_carry_prev", "_first_start", "_carry_marker", "_prev"))
 
 
-def with_run_start(df: DataFrame, starts: Column, key: str = KEY, ts: str = TS) -> DataFrame:
-    """Add run_start = (ts, id) of the latest row at or before each row where `starts` holds."""
-    order = _order_of(df, ts)
-    marker = F.when(starts, F.struct(*[o.alias(f"m{i}") for i, o in enumerate(order)]))
-    return carry_last(df, key, F.date_trunc("hour", F.col(ts)), order, marker, "run_start",
-                      inclusive=True)
-
-
-def _not_distinct(cols: list[str], prefix: str = "prev_") -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(prefix + c))
-    return cond
-
-
 def condition_episodes(snapshots: DataFrame, condition: Column) -> DataFrame:
     """Maximal runs of consecutive rows of a station where `condition` holds.
 
@@ -307,10 +295,7 @@ def availability_grid(snapshots: DataFrame, start, end, step: dt.timedelta = dt.
     generated from that interval, so the output is built without joining
     stations to the grid.
     """
-    from stationflow.operators.timegrid import ceil_slot, grid_time
-    from stationflow.functions.timecols import ts_lit
-    from stationflow.operators.latest import newest_per_key
-    count = int((as_dt(end) - as_dt(start)) / step) + 1
+    count = int((as_utc(end) - as_utc(start)) / step) + 1
     cols = [KEY, TS, *(["snapshot_id"] if "snapshot_id" in snapshots.columns else []),
             "bikes_available", "docks_available", "station_status"]
     # Before the first grid time only each station's newest row can matter;
@@ -331,11 +316,6 @@ def availability_grid(snapshots: DataFrame, start, end, step: dt.timedelta = dt.
                           whole_seconds(F.col(TS), t).alias("age_seconds"))
 
 
-def as_dt(value):
-    from stationflow.functions.timecols import as_utc
-    return as_utc(value)
-
-
 def time_weighted_availability(snapshots: DataFrame, max_step: dt.timedelta = dt.timedelta(minutes=10)
                                ) -> DataFrame:
     """Per station and UTC date: seconds observed, empty and saturated, weighted by time.
@@ -356,7 +336,6 @@ def time_weighted_availability(snapshots: DataFrame, max_step: dt.timedelta = dt
         F.sum(dur).alias("_obs"),
         F.sum(F.when(F.col("bikes_available") == 0, dur).otherwise(0)).alias("_emp"),
         F.sum(F.when(F.col("docks_available") == 0, dur).otherwise(0)).alias("_sat"))
-    from stationflow.functions.rounding import ratio_pct
     return agg.select(KEY, "collected_date",
                       F.floor(F.col("_obs") / 1_000_000).cast("long").alias("observed_seconds"),
                       F.floor(F.col("_emp") / 1_000_000).cast("long").alias("empty_seconds"),
