@@ -418,8 +418,9 @@ def collect_station_pages(spark: SparkSession, data_dir: str,
     returned rows are the same computation.
     """
     ensure_utc(spark)
+    target = new_run_folder(spark, "topic")
     messages = collect_pages(read_pages(spark, data_dir)).checkpoint(eager=True)
-    publish_to_files(messages, new_run_folder(spark, "topic"), topic_name)
+    publish_to_files(messages, target, topic_name)
     return messages.select(*MESSAGE_COLUMNS)
 
 
@@ -503,8 +504,9 @@ def unify_status_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_history_to_topic(spark: SparkSession, data_dir: str,
                             topic_name: str = "station-availability") -> DataFrame:
     """Stored snapshots as keyed station messages, published to a landed topic folder."""
+    target = new_run_folder(spark, "replay")
     messages = replay_messages(_snapshots(spark, data_dir)).checkpoint(eager=True)
-    publish_to_files(messages, new_run_folder(spark, "replay"), topic_name)
+    publish_to_files(messages, target, topic_name)
     return messages
 
 

@@ -65,17 +65,24 @@ def _start(batch_fn, stream: DataFrame, checkpoint: str) -> StreamingQuery:
 def hourly_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     batch = batch.persist()
     _store_rows(wh, batch, batch_id)
-    touched = [r[0] for r in batch.select(F.date_trunc("hour", "collected_at")).distinct().collect()]
-    if not touched:
+    # Touched hours as epoch seconds and their UTC dates, computed by Spark
+    # (no round trip of timestamps through the driver's local time zone).
+    hour_s = F.unix_seconds(F.date_trunc("hour", "collected_at"))
+    touched_rows = (batch.select(hour_s.alias("h"), F.to_date("collected_at").alias("d"))
+                    .distinct().collect())
+    if not touched_rows:
         batch.unpersist()
         return
-    dates = sorted({t.date() for t in touched})
+    touched = sorted({r["h"] for r in touched_rows})
+    dates = sorted({r["d"] for r in touched_rows})
     rows = _rows(wh).filter(F.col("collected_date").isin(dates))
-    fresh = (rollups.hourly_station_stats(rows.filter(F.date_trunc("hour", "collected_at").isin(touched)))
+    in_touched = F.unix_seconds(F.date_trunc("hour", "collected_at")).isin(touched)
+    fresh = (rollups.hourly_station_stats(rows.filter(in_touched))
              .withColumn("bucket_date", F.to_date("hour_bucket")))
     existing = wh.table("hourly")
     if existing is not None:
-        kept = existing.filter(F.col("bucket_date").isin(dates) & ~F.col("hour_bucket").isin(touched))
+        kept = existing.filter(F.col("bucket_date").isin(dates) &
+                               ~F.unix_seconds("hour_bucket").isin(touched))
         fresh = fresh.unionByName(kept.select(*fresh.columns))
     wh.overwrite_partitions("hourly", fresh.checkpoint(eager=True), ["bucket_date"])
     batch.unpersist()
