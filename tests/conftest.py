@@ -1,7 +1,12 @@
 import os
+import time
 
 import pytest
 
+# Collected timestamps come back as naive local times; the checks compare them as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from stationflow.session import build_session
 
 
