@@ -487,6 +487,13 @@ def ranking_backfill(spark: SparkSession, data_dir: str, day_start=DAY_START, co
     return wh.table("ranking").select(*RANKING_COLUMNS)
 
 
+def ranking_top_stability(spark: SparkSession, data_dir: str, day_start=DAY_START, count: int = 288,
+                          n: int = 10) -> DataFrame:
+    """Churn of the ten most saturated stations between consecutive 5-minute ranking runs of a day."""
+    runs = ranking.ranking_runs(_snapshots(spark, data_dir), day_start, dt.timedelta(minutes=5), count)
+    return ranking.top_list_stability(runs, n)
+
+
 # --- maintenance ----------------------------------------------------------------
 
 def rebuild_history_table(spark: SparkSession, data_dir: str) -> DataFrame:

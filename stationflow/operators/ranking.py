@@ -158,3 +158,32 @@ def daily_station_ranks(snapshots: DataFrame) -> DataFrame:
     groups = ranking_groups(rows, ["collected_date", "station_code"])
     w = Window.partitionBy("collected_date").orderBy((F.col("_s_occ") / F.col("_n")).desc())
     return groups.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+def top_list_stability(runs: DataFrame, n: int = 10) -> DataFrame:
+    """How the n most saturated stations change from one ranking run to the next.
+
+    Top lists take the n best rank_saturation per run, ties broken by
+    station_code. Per run: kept = stations also in the previous run's list,
+    entered = stations new to the list, left = stations of the previous list
+    no longer in it (all 0-based on the first run, whose entries all count
+    as entered). Each station's membership is compared with its own previous
+    run by a join on (station, previous run time), so no run is compared
+    with all others.
+    """
+    w = Window.partitionBy("computed_at").orderBy(F.col("rank_saturation"), F.col("station_code"))
+    tops = (runs.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= n)
+            .select("computed_at", "station_code"))
+    times = runs.select("computed_at").distinct()
+    order = Window.orderBy("computed_at")  # one row per run time
+    links = times.select("computed_at", F.lag("computed_at").over(order).alias("previous_at"))
+    current = tops.join(links, "computed_at")
+    previous = tops.select(F.col("computed_at").alias("previous_at"), "station_code", F.lit(True).alias("_was"))
+    marked = current.join(previous, ["previous_at", "station_code"], "left")
+    kept = (marked.groupBy("computed_at", "previous_at")
+            .agg(F.count(F.lit(1)).alias("size"), F.count_if(F.coalesce(F.col("_was"), F.lit(False))).alias("kept")))
+    prev_size = tops.groupBy(F.col("computed_at").alias("previous_at")).agg(F.count(F.lit(1)).alias("prev_size"))
+    return (kept.join(prev_size, "previous_at", "left")
+            .select("computed_at", "previous_at", F.col("size").alias("top_size"), "kept",
+                    (F.col("size") - F.col("kept")).alias("entered"),
+                    (F.coalesce(F.col("prev_size"), F.lit(0)) - F.col("kept")).alias("left")))

@@ -50,3 +50,19 @@ def test_rows_on_window_edges(spark):
     got = {r.station_code: r for r in runs.filter(F.col("computed_at") == ts_lit(t)).collect()}
     assert sorted(got) == ["A", "B"]
     assert got["A"].avg_bikes_available == 7.5
+
+
+def test_top_list_stability_matches_run_lists(spark, sf_dir):
+    runs = jobs.ranking_backfill(spark, sf_dir).collect()
+    lists = {}
+    for r in runs:
+        lists.setdefault(r.computed_at, []).append((r.rank_saturation, r.station_code))
+    tops = {t: {c for _, c in sorted(v)[:10]} for t, v in lists.items()}
+    times = sorted(tops)
+    got = {r.computed_at: r for r in jobs.ranking_top_stability(spark, sf_dir).collect()}
+    assert sorted(got) == times
+    for i, t in enumerate(times):
+        prev = tops[times[i - 1]] if i else set()
+        r = got[t]
+        assert (r.top_size, r.kept, r.entered, r.left) == (
+            len(tops[t]), len(tops[t] & prev), len(tops[t] - prev), len(prev - tops[t]))
