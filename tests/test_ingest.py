@@ -165,3 +165,33 @@ def test_duplicate_message_report(spark, folder):
             r.last_seen.replace(tzinfo=dt.timezone.utc))
            for r in jobs.duplicate_message_report(spark, d).collect()}
     assert got == want
+
+
+def test_load_interrupted_after_history_write_replays_cleanly(spark, sf_dir):
+    """A load that dies after writing history is rerun with the same load id: same tables, same counts."""
+    seed = os.path.join(sf_dir, "station_snapshots.parquet")
+    msgs = read_messages(spark, sf_dir)
+    clean = Warehouse(spark, new_run_folder(spark, "clean"), seed_history=seed)
+    want = ingest_plan.ingest(clean, msgs, load_id=7)
+
+    class Crash(Exception):
+        pass
+
+    crashed = Warehouse(spark, new_run_folder(spark, "crashed"), seed_history=seed)
+    original = crashed.append
+
+    def failing_append(name, *args, **kwargs):
+        if name == "quarantine":
+            raise Crash()
+        return original(name, *args, **kwargs)
+
+    crashed.append = failing_append
+    with pytest.raises(Crash):
+        ingest_plan.ingest(crashed, msgs, load_id=7)
+    assert crashed.table("positions") is None  # the read position was not recorded
+    crashed.append = original
+    got = ingest_plan.ingest(crashed, msgs, load_id=7)
+    assert got == want
+    cols = ["station_code", "collected_at", "bikes_available"]
+    assert sorted(crashed.own_history().select(*cols).collect()) == sorted(clean.own_history().select(*cols).collect())
+    assert crashed.table("quarantine").count() == want["rejected"]
