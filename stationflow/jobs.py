@@ -275,6 +275,12 @@ def rebalancing_pairs(spark: SparkSession, data_dir: str, as_of=AS_OF, radius_m:
     return geo.rebalancing_pairs(_snapshots(spark, data_dir), as_of, radius_m)
 
 
+def station_nearest_available(spark: SparkSession, data_dir: str, as_of=AS_OF,
+                              radius_m: float = 1000.0) -> DataFrame:
+    """Nearest live station with a bike and with a free dock, for each live station."""
+    return geo.nearest_available(_snapshots(spark, data_dir), as_of, radius_m)
+
+
 # --- sketches -------------------------------------------------------------------
 
 def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,33 +37,75 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
-def rebalancing_pairs(snapshots: DataFrame, as_of, radius_m: float = 1500.0,
-                      freshness: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
-    """Ordered pairs (saturated station, empty station) within `radius_m` of each other."""
+def _live_stations(snapshots: DataFrame, as_of, freshness: dt.timedelta) -> DataFrame:
+    """Latest state of stations seen within `freshness`, in service, with coordinates."""
     since = ts_lit(as_of) - F.make_dt_interval(secs=F.lit(freshness.total_seconds()))
     cols = ["collected_at", "station_status", "bikes_available", "docks_available", "latitude", "longitude"]
     latest = newest_per_key(snapshots.filter(F.col("collected_at") >= since), ["station_code"],
                             [F.col("collected_at")], cols)
-    live = latest.filter((F.col("station_status") == STATUS_IN_SERVICE) &
+    return latest.filter((F.col("station_status") == STATUS_IN_SERVICE) &
                          F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+
+def _with_cube(stations: DataFrame, radius_m: float) -> DataFrame:
     # Cube edge: the chord of the radius, with a small margin against rounding.
     edge = 2 * math.sin(radius_m / (2 * EARTH_RADIUS_M)) * 1.001
     xyz = _unit_vector(F.col("latitude"), F.col("longitude"))
-    cube = [F.floor(c / edge).cast("long") for c in xyz]
-    placed = live.select("station_code", "latitude", "longitude", "bikes_available", "docks_available",
-                         *[c.alias(f"c{i}") for i, c in enumerate(cube)])
-    full = placed.filter(F.col("docks_available") == 0)
-    empty = placed.filter(F.col("bikes_available") == 0)
+    return stations.select("*", *[F.floor(c / edge).cast("long").alias(f"c{i}") for i, c in enumerate(xyz)])
+
+
+def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs (l_*, r_*) of different stations at most `radius_m` apart, with distance_m.
+
+    `left` is sent to its 27 neighbouring cubes and equi-joined with `right`
+    on the cube id; only nearby stations ever meet.
+    """
     shifts = F.array(*[F.array(*[F.lit(d) for d in s]) for s in itertools.product((-1, 0, 1), repeat=3)])
-    full_n = (full.withColumn("_s", F.explode(shifts))
-              .select(F.col("station_code").alias("full_code"), F.col("latitude").alias("f_lat"),
-                      F.col("longitude").alias("f_lon"), F.col("bikes_available").alias("full_bikes"),
-                      *[(F.col(f"c{i}") + F.col("_s")[i]).alias(f"c{i}") for i in range(3)]))
-    empty_c = empty.select(F.col("station_code").alias("empty_code"), F.col("latitude").alias("e_lat"),
-                           F.col("longitude").alias("e_lon"), F.col("docks_available").alias("empty_docks"),
-                           "c0", "c1", "c2")
-    pairs = full_n.join(empty_c, ["c0", "c1", "c2"]).filter(F.col("full_code") != F.col("empty_code"))
-    dist = haversine_m(F.col("f_lat"), F.col("f_lon"), F.col("e_lat"), F.col("e_lon"))
-    return (pairs.withColumn("distance_m", dist).filter(F.col("distance_m") <= radius_m)
-            .select("full_code", "empty_code", "distance_m",
-                    F.col("full_bikes").cast("int"), F.col("empty_docks").cast("int")))
+    lc = _with_cube(left, radius_m)
+    rc = _with_cube(right, radius_m)
+    l_cols = [c for c in left.columns]
+    r_cols = [c for c in right.columns]
+    ln = (lc.withColumn("_s", F.explode(shifts))
+          .select(*[F.col(c).alias("l_" + c) for c in l_cols],
+                  *[(F.col(f"c{i}") + F.col("_s")[i]).alias(f"c{i}") for i in range(3)]))
+    rn = rc.select(*[F.col(c).alias("r_" + c) for c in r_cols], "c0", "c1", "c2")
+    pairs = ln.join(rn, ["c0", "c1", "c2"]).filter(F.col("l_station_code") != F.col("r_station_code"))
+    dist = haversine_m(F.col("l_latitude"), F.col("l_longitude"), F.col("r_latitude"), F.col("r_longitude"))
+    return pairs.withColumn("distance_m", dist).filter(F.col("distance_m") <= radius_m).drop("c0", "c1", "c2")
+
+
+def rebalancing_pairs(snapshots: DataFrame, as_of, radius_m: float = 1500.0,
+                      freshness: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Ordered pairs (saturated station, empty station) within `radius_m` of each other."""
+    live = _live_stations(snapshots, as_of, freshness).select(
+        "station_code", "latitude", "longitude", "bikes_available", "docks_available")
+    full = live.filter(F.col("docks_available") == 0)
+    empty = live.filter(F.col("bikes_available") == 0)
+    pairs = pairs_within(full, empty, radius_m)
+    return pairs.select(F.col("l_station_code").alias("full_code"), F.col("r_station_code").alias("empty_code"),
+                        "distance_m", F.col("l_bikes_available").cast("int").alias("full_bikes"),
+                        F.col("r_docks_available").cast("int").alias("empty_docks"))
+
+
+def nearest_available(snapshots: DataFrame, as_of, radius_m: float = 1000.0,
+                      freshness: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """For each live station: the nearest other live station with a bike, and with a free dock.
+
+    Candidates are all live stations within `radius_m` (ties in distance go
+    to the smaller code); a station without one gets nulls.
+    """
+    live = _live_stations(snapshots, as_of, freshness).select(
+        "station_code", "latitude", "longitude", "bikes_available", "docks_available")
+
+    def nearest(targets: DataFrame, label: str) -> DataFrame:
+        pairs = pairs_within(live.select("station_code", "latitude", "longitude"), targets, radius_m)
+        best = pairs.groupBy(F.col("l_station_code").alias("station_code")).agg(
+            F.min_by(F.struct(F.col("r_station_code").alias("code"), "distance_m"),
+                     F.struct("distance_m", "r_station_code")).alias("b"))
+        return best.select("station_code", F.col("b.code").alias(f"nearest_with_{label}"),
+                           F.col("b.distance_m").alias(f"{label}_distance_m"))
+
+    with_bikes = nearest(live.filter(F.col("bikes_available") > 0), "bikes")
+    with_docks = nearest(live.filter(F.col("docks_available") > 0), "docks")
+    return (live.select("station_code")
+            .join(with_bikes, "station_code", "left").join(with_docks, "station_code", "left"))

@@ -208,3 +208,37 @@ def test_rebalancing_pairs_match_all_pairs(spark, data_root):
     assert set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k], v, rel_tol=1e-9)
+
+
+def test_nearest_available_matches_all_pairs(spark, data_root):
+    d = os.path.join(data_root, "sf0.1")
+    as_of = dt.datetime(2026, 4, 2, 18, tzinfo=dt.timezone.utc)
+    table = pq.read_table(os.path.join(d, "station_snapshots.parquet")).to_pylist()
+    latest = {}
+    for r in table:
+        if r["collected_at"] >= as_of - dt.timedelta(minutes=5):
+            cur = latest.get(r["station_code"])
+            if cur is None or r["collected_at"] > cur["collected_at"]:
+                latest[r["station_code"]] = r
+    live = [r for r in latest.values() if r["station_status"] == "en_service"
+            and r["latitude"] is not None and r["longitude"] is not None]
+
+    def dist(a, b):
+        p1, p2 = math.radians(a["latitude"]), math.radians(b["latitude"])
+        dp, dl = p2 - p1, math.radians(b["longitude"] - a["longitude"])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371000.0 * math.asin(math.sqrt(min(h, 1.0)))
+
+    radius = 3000.0
+    got = {r.station_code: r for r in jobs.station_nearest_available(spark, d, radius_m=radius).collect()}
+    assert set(got) == {r["station_code"] for r in live}
+    for a in live:
+        for field, label in (("bikes_available", "bikes"), ("docks_available", "docks")):
+            cands = sorted((dist(a, b), b["station_code"]) for b in live
+                           if b is not a and b[field] > 0 and dist(a, b) <= radius)
+            r = got[a["station_code"]]
+            if cands:
+                assert getattr(r, f"nearest_with_{label}") == cands[0][1]
+                assert math.isclose(getattr(r, f"{label}_distance_m"), cands[0][0], rel_tol=1e-9)
+            else:
+                assert getattr(r, f"nearest_with_{label}") is None
