@@ -20,7 +20,7 @@ from stationflow.functions.station import (
     count_where, is_electric_only, is_empty, is_incoherent, is_saturated,
 )
 from stationflow.functions.timecols import (
-    day_bucket, day_of_week_sunday0, hour_bucket, padded_day_name, ts_lit, whole_minutes,
+    day_of_week_sunday0, hour_bucket, padded_day_name, ts_lit, whole_minutes,
 )
 from stationflow.operators.latest import newest_per_key
 from stationflow.operators.rollups import daily_station_stats, hourly_station_stats

@@ -15,7 +15,7 @@ from stationflow.functions.rounding import (
     floor_div, mean_places, occupancy_units, ratio_pct, round_ratio, scaled,
 )
 from stationflow.functions.station import (
-    count_where, is_electric_only, is_empty, is_incoherent, is_saturated, occupancy_rate,
+    count_where, is_electric_only, is_empty, is_saturated, occupancy_rate,
     station_status, unified_status,
 )
 from stationflow.functions.timecols import (
@@ -23,8 +23,7 @@ from stationflow.functions.timecols import (
 )
 from stationflow.operators.ranking import daily_station_ranks
 from stationflow.schemas import (
-    COUNT_COLUMNS, FLAG_COLUMNS, MAX_CODE_LENGTH, MAX_COUNT, MAX_NAME_LENGTH, STATUS_CLOSED,
-    STATUS_IN_SERVICE,
+    COUNT_COLUMNS, FLAG_COLUMNS, MAX_CODE_LENGTH, MAX_COUNT, MAX_NAME_LENGTH, STATUS_IN_SERVICE,
 )
 
 KEY = "station_code"
