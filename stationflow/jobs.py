@@ -473,9 +473,8 @@ def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Warn-only checks: bikes above capacity and recent data, over the last 10 minutes."""
     checks = quality.data_quality_checks(_snapshots(spark, data_dir), as_of)
-    rows = checks.collect()
-    quality.log_warnings(rows)
-    return spark.createDataFrame(rows, checks.schema)
+    quality.log_warnings(checks.collect())
+    return checks
 
 
 def refresh_cycle(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

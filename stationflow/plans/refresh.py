@@ -66,8 +66,9 @@ def refresh_rollups(warehouse: Warehouse, dates: list | None = None,
                                            ["bucket_date"])
             refreshed.update(todo)
         if load_ids:
-            marks = warehouse.spark.createDataFrame([(i, table) for i in load_ids],
-                                                    "load_id long, table_name string")
+            marks = (warehouse.spark.range(1)
+                     .select(F.explode(F.array(*[F.lit(i).cast("long") for i in load_ids])).alias("load_id"),
+                             F.lit(table).alias("table_name")))
             warehouse.append("refreshed", marks, keys=["load_id", "table_name"])
     return sorted(refreshed)
 
@@ -95,6 +96,5 @@ def refresh_cycle(warehouse: Warehouse, as_of) -> DataFrame:
     refresh_rollups(warehouse)
     append_ranking(warehouse, as_of)
     checks = quality.data_quality_checks(warehouse.history(), as_of)
-    rows = checks.collect()
-    quality.log_warnings(rows)
-    return warehouse.spark.createDataFrame(rows, checks.schema)
+    quality.log_warnings(checks.collect())
+    return checks
