@@ -92,6 +92,11 @@ def top_empty_stations(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int =
     return indicators.top_empty(run, n)
 
 
+def hourly_rebalancing_need(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per hour of the last 24 hours, bikes to move to bring stations into a 20-80% occupancy band."""
+    return indicators.hourly_rebalancing_need(_snapshots(spark, data_dir), as_of)
+
+
 def hourly_network_profile(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Hour-by-hour network curve over the last 24 hours."""
     return indicators.hourly_network_profile(_snapshots(spark, data_dir), as_of)

@@ -227,3 +227,32 @@ def overview_timeline(snapshots: DataFrame, spark: SparkSession, day_start, coun
     for c in ("active_stations", "out_of_service_stations", "empty_stations", "saturated_stations"):
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
     return finish_overview(joined, [F.col("t").alias("as_of")]).orderBy("as_of")
+
+
+def hourly_rebalancing_need(snapshots: DataFrame, as_of, low: float = 0.2, high: float = 0.8,
+                            window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Per hour bucket of the window: bikes to move to bring stations into an occupancy band.
+
+    A station's hour has mean bikes m (over its snapshots, all names
+    together) and capacity c (largest in the hour). Above `high` * c its
+    surplus is m - high * c; below `low` * c its deficit is low * c - m.
+    bikes_to_move is the smaller of the network's total surplus and total
+    deficit: what trucks could move from full stations to empty ones.
+    """
+    start = _since(as_of, window)
+    per_station = (snapshots.filter(F.col("collected_at") >= start)
+                   .groupBy(hour_bucket().alias("hour_bucket"), "station_code")
+                   .agg((F.sum("bikes_available") / F.count("bikes_available")).alias("m"),
+                        F.max("capacity").alias("c"))
+                   .filter(F.col("hour_bucket") >= start))
+    surplus = F.greatest(F.col("m") - F.lit(high) * F.col("c"), F.lit(0.0))
+    deficit = F.greatest(F.lit(low) * F.col("c") - F.col("m"), F.lit(0.0))
+    agg = per_station.groupBy("hour_bucket").agg(
+        F.count(F.lit(1)).alias("stations"),
+        count_where(surplus > 0).alias("stations_over"),
+        count_where(deficit > 0).alias("stations_under"),
+        F.sum(surplus).alias("_s"), F.sum(deficit).alias("_d"))
+    return (agg.select("hour_bucket", "stations", "stations_over", "stations_under",
+                       F.round("_s", 1).alias("surplus_bikes"), F.round("_d", 1).alias("deficit_bikes"),
+                       F.round(F.least("_s", "_d"), 1).alias("bikes_to_move"))
+            .orderBy("hour_bucket"))

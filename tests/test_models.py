@@ -242,3 +242,37 @@ def test_nearest_available_matches_all_pairs(spark, data_root):
                 assert math.isclose(getattr(r, f"{label}_distance_m"), cands[0][0], rel_tol=1e-9)
             else:
                 assert getattr(r, f"nearest_with_{label}") is None
+
+
+def test_hourly_rebalancing_need(spark, sf_dir, rows):
+    as_of = dt.datetime(2026, 4, 2, 18, tzinfo=dt.timezone.utc)
+    start = as_of - dt.timedelta(hours=24)
+    cells = defaultdict(lambda: [0, 0, 0])
+    for r in rows:
+        if r["collected_at"] >= start:
+            hb = r["collected_at"].replace(minute=0, second=0, microsecond=0)
+            c = cells[(hb, r["station_code"])]
+            c[0] += r["bikes_available"]
+            c[1] += 1
+            c[2] = max(c[2], r["capacity"])
+    hours = defaultdict(lambda: [0, 0, 0, Fraction(0), Fraction(0)])
+    for (hb, _), (s, n, cap) in cells.items():
+        if hb < start:
+            continue
+        m = Fraction(s, n)
+        sur = max(m - Fraction(4, 5) * cap, 0)
+        dfc = max(Fraction(1, 5) * cap - m, 0)
+        h = hours[hb]
+        h[0] += 1
+        h[1] += sur > 0
+        h[2] += dfc > 0
+        h[3] += sur
+        h[4] += dfc
+    got = {_utc(r.hour_bucket): r for r in jobs.hourly_rebalancing_need(spark, sf_dir).collect()}
+    assert set(got) == set(hours)
+    for hb, (n, over, under, sur, dfc) in hours.items():
+        r = got[hb]
+        assert (r.stations, r.stations_over, r.stations_under) == (n, over, under)
+        assert abs(r.surplus_bikes - float(sur)) <= 0.05 + 1e-9
+        assert abs(r.deficit_bikes - float(dfc)) <= 0.05 + 1e-9
+        assert abs(r.bikes_to_move - float(min(sur, dfc))) <= 0.05 + 1e-9
