@@ -8,10 +8,12 @@ what it found, so that two runs can be compared without moving texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import secret_scan, simhash, url_filter, weak_supervision
+from stationflow.llm import mixing, packing, secret_scan, simhash, toxicity, url_filter, weak_supervision
 
 #: The house rules on sites: which to take or leave whatever the classifier says.
 SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -22,6 +24,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents repeated to a flatter mix of sources, in random order."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, all spans, and a digest of the patterns' spans."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
@@ -39,6 +51,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(base, 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of every document goes in the packed sequences, with a checksum of its token ids."""
+    documents = _table(spark, data_dir, "documents")
+    packed = packing.pack_documents(documents, tokenizer_file or default_tokenizer(), keep_ids=False)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the ids is held out: their labels are never learned from."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    scored = toxicity.with_toxicity(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdict on every document, with the measures it rests on."""
     judged = weak_supervision.judge_quality(_table(spark, data_dir, "documents"))

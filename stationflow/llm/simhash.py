@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from stationflow.llm.components import connected_components
 from stationflow.llm.storage import materialize
@@ -36,7 +37,7 @@ def shingle_hashes(text: str, size: int = SHINGLE_WORDS) -> Column:
     return F.when(F.size("_words") > 0, windows).otherwise(F.array().cast("array<bigint>"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _majority_bits(hashes: pd.Series) -> pd.Series:
     """Per row: the bits set in over half of its hashes."""
     out = np.zeros(len(hashes), np.uint64)
@@ -138,3 +139,20 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     first = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
     named = materialize(grouped.join(first, "_group").select("fingerprint", "component_id"), "fingerprint-components")
     return prints.join(named, "fingerprint").select(id_column, "fingerprint", "component_id")
+
+
+def drop_near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
+                         radius: int = MAX_BITS) -> DataFrame:
+    """Keep one document of each near-duplicate group, that with the smallest id.
+
+    Of repeated rows with one id, one stays. Rows without an id always stay.
+    """
+    groups = materialize(near_duplicates(df, id_column, text, size, radius), "near-duplicates")
+    extra = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    kept = df.join(materialize(extra, "extra-documents"), id_column, "left_anti").select(*df.columns)
+    repeated = groups.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1").select(id_column)
+    repeated = materialize(repeated, "repeated-documents")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, id_column, "left_semi").dropDuplicates([id_column]).select(*df.columns)
+    return kept.join(repeated, id_column, "left_anti").select(*df.columns).unionByName(once)
