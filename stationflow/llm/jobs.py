@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import mixing, packing, secret_scan, simhash, toxicity, url_filter, weak_supervision
+from stationflow.llm import attention_lm, mixing, packing, secret_scan, simhash, toxicity, url_filter, weak_supervision
 
 #: The house rules on sites: which to take or leave whatever the classifier says.
 SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -29,6 +29,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def text_likelihood(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Word-frequency and attention scores of every document. A fifth of the ids is held out from all learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    scored = attention_lm.score_texts(_table(spark, data_dir, "documents"), ~held_out, rank_file or os.path.join(
+        os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents repeated to a flatter mix of sources, in random order."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))

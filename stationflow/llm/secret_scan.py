@@ -26,6 +26,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Log-likelihood ratio from which a run counts as random. It outweighs odds of e^12 to 1 that a run is ordinary.
 MIN_RATIO = 12.0
+#: Weight of the fallback for unseen character pairs, in observations.
+FALLBACK = 5.0
 #: Bounds of the training sample: documents read for ordinary identifiers, and random strings made.
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_RANDOM = 20_000
@@ -78,14 +80,17 @@ def train_markov_ratio(samples: DataFrame) -> list[float]:
         F.sequence(F.lit(1), F.greatest(F.length("token") - 1, F.lit(1))),
         lambda i: F.substring(F.col("token"), i, F.lit(2)))).alias("pair"))
     size = len(ALPHABET)
-    counts = {True: [0.5] * size**2, False: [0.5] * size**2}
+    counts = {True: [0] * size**2, False: [0] * size**2}
     for is_random, pair, n in pairs.groupBy("is_random", "pair").agg(F.count("*")).collect():
         if len(pair) == 2 and set(pair) <= set(ALPHABET):
             counts[is_random][ALPHABET.index(pair[0]) * size + ALPHABET.index(pair[1])] += n
     log = {}
     for label, cells in counts.items():
+        # Pairs that were never seen fall back on how common their second character is.
+        common = [sum(cells[i::size]) + 0.5 for i in range(size)]
         totals = [sum(cells[i * size:(i + 1) * size]) for i in range(size)]
-        log[label] = [math.log(n / totals[i // size]) for i, n in enumerate(cells)]
+        log[label] = [math.log((n + FALLBACK * common[i % size] / sum(common)) / (totals[i // size] + FALLBACK))
+                      for i, n in enumerate(cells)]
     return [round(a - b, 4) for a, b in zip(log[True], log[False], strict=True)]
 
 

@@ -19,8 +19,6 @@ from stationflow.llm.text import ascii_lower, whole_text
 
 NGRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 15
-#: Block only at this probability or above: losing a good page costs more than keeping a bad one.
-BLOCK_AT = 0.6
 
 #: Invented sites that a text corpus should leave out: gambling, pills, adult, scams, link farms.
 BLOCKED_SITES = """
@@ -33,6 +31,7 @@ payday-loans.example.com free-money.example.net crypto-giveaway.example.net free
 cheap-replica.example.org spam-offers.example.com spam-links.example.net spam-mail.example.org
 link-farm.example.org content-farm.example.com article-farm.example.net seo-backlinks.example.com
 warez-download.example.com free-keygen.example.net phishing-login.example.com malware-setup.example.org
+cheap-meds.example.com online-pills.example.net cheap-tickets-spam.example.org bets-now.example.com
 ad-server.example.com ads-clicks.example.net click-tracker.example.org adult-shop.example.com
 """.split()
 
@@ -47,6 +46,7 @@ mountain-travel.example.org railway.example.com music.example.net theatre.exampl
 city-council.example.org parliament.example.net bookshop.example.com furniture.example.org
 climate.example.net football-club.example.org cycling.example.com farmers-market.example.org
 the-atlantis.example.com northern-star.example.net stone-bridge.example.org hearth.example.com
+village-hall.example.com parish-church.example.net book-club.example.org chess-club.example.com
 thornton.example.com heather.example.net the-theorist.example.org mathematics.example.com
 """.split()
 
@@ -98,7 +98,8 @@ def fit_url_classifier(spark: SparkSession, examples: Sequence[tuple[str, float]
     return Pipeline(stages=[
         HashingTF(inputCol="_ngrams", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="label", predictionCol="_blocked",
-                           probabilityCol="_probability", rawPredictionCol="_margin", regParam=0.01, maxIter=50, threshold=BLOCK_AT),
+                           probabilityCol="_probability", rawPredictionCol="_margin", regParam=0.0001, maxIter=50,
+                           standardization=False),
     ]).fit(table)
 
 

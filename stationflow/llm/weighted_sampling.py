@@ -48,9 +48,9 @@ def _sample(k: int) -> Column:
     return F.when(F.col("weight") == 1, first).when((F.col("weight") - 1) * v < e, first).otherwise(value)
 
 
-def weighted_terms(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """One row (keys, term, weight) per text and distinct word; a text without words keeps one row of nulls."""
-    df = df.select(*keys, F.sort_array(F.transform(words(whole_text(text)), lambda w: F.xxhash64(w))).alias("_hashes"))
+def weighted_terms(df: DataFrame, keys: Sequence[str], tokens: Column) -> DataFrame:
+    """One row (keys, term, weight) per row and distinct token: its hash and its count. No tokens: one row of nulls."""
+    df = df.select(*keys, F.sort_array(F.transform(tokens, lambda w: F.xxhash64(w))).alias("_hashes"))
     last = F.filter(F.sequence(F.lit(0), F.size("_hashes") - 1),
                     lambda i: ~F.get("_hashes", i).eqNullSafe(F.get("_hashes", i + 1)))
     df = df.withColumn("_last", F.when(F.size("_hashes") > 0, last))
@@ -66,7 +66,8 @@ def fingerprints(df: DataFrame, keys: Sequence[str], text: str = "text") -> Data
     fingerprint. Rows leave each task as 48 numbers per text, so neither long
     texts nor many copies of one text weigh on the shuffle.
     """
-    smallest = weighted_terms(df, keys, text).groupBy(*keys).agg(*(F.min(_sample(k)).alias(f"_s{k}") for k in range(SAMPLES)))
+    terms = weighted_terms(df, keys, words(whole_text(text)))
+    smallest = terms.groupBy(*keys).agg(*(F.min(_sample(k)).alias(f"_s{k}") for k in range(SAMPLES)))
     samples = (F.coalesce(F.col(f"_s{k}").bitwiseAND(F.lit((1 << 31) - 1)), F.lit(-1)).cast("int") for k in range(SAMPLES))
     return smallest.select(*keys, F.array(*samples).alias("samples"))
 
