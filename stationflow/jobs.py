@@ -417,7 +417,7 @@ def upsert_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     stamp = F.lit(_loaded_at().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     accepted = loader.enrich(loader.accepted(decoded), stamp)
     current = loader.latest_from_history(read_snapshots(spark, data_dir))
-    wh.publish_latest(loader.merge_latest(current, accepted, stamp), 1)
+    wh.publish_latest(loader.merge_latest(current, accepted, stamp))
     return wh.latest()
 
 

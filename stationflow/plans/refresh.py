@@ -79,7 +79,7 @@ def append_ranking(warehouse: Warehouse, as_of) -> bool:
     stamp = as_utc(as_of)
     if existing is not None and existing.filter(F.col("computed_at") == ts_lit(stamp)).limit(1).count() > 0:
         return False
-    run = ranking.station_ranking(warehouse.history(), stamp)
+    run = ranking.station_ranking(warehouse.history(since=stamp - dt.timedelta(hours=24)), stamp)
     warehouse.append("ranking", run.withColumn("run_date", F.to_date("computed_at")),
                      keys=["computed_at", "station_code"], partition_by=["run_date"])
     return True

@@ -9,7 +9,7 @@ Tables (each a sub-folder of `root`):
   load never rewrites what a reader is scanning.
 * ``quarantine``  -- rejected records with their reasons.
 * ``runs``        -- one row of counts per load.
-* ``positions``   -- read position per source partition, written only after
+* ``positions``   -- topic, partition and offset of each record read, written only after
   the history write of the same load (so a crash replays, never skips).
 * ``pending``     -- collection dates each load touched, kept until the
   rollups have been refreshed for them (``refreshed`` marks done loads).
@@ -57,8 +57,11 @@ class Warehouse:
     def _read(self, table: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            # Only a table that was never written is missing; an unreadable one must not look empty.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     # -- history -----------------------------------------------------------------
     def own_history(self) -> DataFrame | None:
@@ -104,7 +107,7 @@ class Warehouse:
         """
         (rows.select(*SNAPSHOT_COLUMNS).withColumn("load_id", F.lit(load_id).cast("long"))
          .withColumn("collected_date", F.to_date("collected_at"))
-         .repartition("collected_date")
+         .repartitionByRange("collected_date", "station_code", "collected_at")
          .sortWithinPartitions("collected_date", "station_code", "collected_at")
          .write.mode("append").partitionBy("collected_date").parquet(self.path("history")))
 
@@ -116,9 +119,13 @@ class Warehouse:
         newest = table.agg(F.max("version")).first()[0]
         return table.filter(F.col("version") == newest).select(*LATEST_COLUMNS, "updated_at")
 
-    def publish_latest(self, state: DataFrame, version: int) -> None:
-        """Write a complete latest-state version; readers switch when it is committed."""
-        (state.withColumn("version", F.lit(version).cast("long")).coalesce(1)
+    def publish_latest(self, state: DataFrame) -> None:
+        """Write a complete latest-state version above all earlier ones; readers switch when it is committed."""
+        stored = self._read("latest")
+        newest = stored.agg(F.max("version")).first()[0] if stored is not None else None
+        version = 0 if newest is None else newest + 1
+        # repartition, not coalesce: the merge above runs in parallel and only the write is one task.
+        (state.withColumn("version", F.lit(version).cast("long")).repartition(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(self.path("latest")))
 

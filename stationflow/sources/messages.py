@@ -23,9 +23,9 @@ from stationflow.schemas import COUNT_COLUMNS, FLAG_COLUMNS, MAX_CODE_LENGTH, MA
 
 # ISO-8601 date and time: date, 'T' or blank, hours and minutes, optional
 # seconds and fraction, optional 'Z' or numeric offset.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 # An optionally signed base-10 integer written as text.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 REASONS = ["bad_collected_at", "bad_count", "bad_last_reported", "code_too_long", "invalid_json",
            "missing_code", "negative_capacity", "null_flag", "occupancy_overflow"]
@@ -49,6 +49,13 @@ def integer_text(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is valid UTF-8 and one JSON object with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone & text.rlike(r"\}\s*\z"),
+                      F.lit(False))
+
+
 def decode_values(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed message fields, validity checks and ``reasons`` to each record.
 
@@ -59,7 +66,7 @@ def decode_values(records: DataFrame, value: str = "value") -> DataFrame:
     """
     d = (records.withColumn("raw_value", F.col(value).cast("string"))
          .withColumn("_m", F.from_json(F.col("raw_value"), MESSAGE_READ_SCHEMA))
-         .withColumn("_obj", F.coalesce(F.json_object_keys(F.col("raw_value")).isNotNull(), F.lit(False))))
+         .withColumn("_obj", is_json_object(F.col("raw_value"))))
     m = F.col("_m")
     cols = {
         "station_code": m["station_code"],

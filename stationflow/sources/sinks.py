@@ -10,6 +10,7 @@ landed-topic layout, which the file stream source reads back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +35,20 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
 
 
 def publish_to_files(messages: DataFrame, path: str, topic: str, partitions: int = 1) -> None:
-    """Append messages as landed topic records; the key picks the partition, as a producer does."""
+    """Append messages as landed topic records; the key picks the partition, as a producer does.
+
+    Offsets are unique and above those already in the folder, with gaps.
+    """
+    try:
+        last = messages.sparkSession.read.parquet(path).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    first = 0 if last is None else last + 1
     framed = kafka_frame(messages).select(
         "key", "value", F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + first).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     framed.write.mode("append").option("compression", "gzip").parquet(path)

@@ -1,7 +1,7 @@
 """The history load as a stream over the topic.
 
 Each micro-batch runs the batch load (``plans.ingest.ingest``) with the
-micro-batch id as its load id: history rows, latest state, quarantine, run
+stream's and the micro-batch's id as its load id: history rows, latest state, quarantine, run
 counts and read positions are written in the batch job's order, and a
 replayed batch adds nothing and reports the same counts. Any split of the
 topic into batches gives the same history, because duplicates are checked
@@ -11,6 +11,7 @@ against everything stored before.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ def start_ingest_stream(warehouse: Warehouse, records: DataFrame, checkpoint: st
     """Start the load; with `available_now` it drains the backlog and stops."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest(warehouse, batch, dt.datetime.now(dt.timezone.utc), load_id=batch_id)
+        # The query id lives as long as the checkpoint, so a new checkpoint never reuses an old load's id.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = int(hashlib.sha256(f"{query}:{batch_id}".encode()).hexdigest()[:15], 16)
+        ingest(warehouse, batch, dt.datetime.now(dt.timezone.utc), load_id=load_id)
 
     writer = records.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -105,7 +105,7 @@ def latest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     if current is None:
         current = wh.spark.createDataFrame([], loader.latest_from_history(batch).schema)
     state = loader.merge_latest(current, rows, stamp).checkpoint(eager=True)
-    wh.publish_latest(state, batch_id)
+    wh.publish_latest(state)
 
 
 def start_latest_stream(wh: Warehouse, snapshots: DataFrame, checkpoint: str) -> StreamingQuery:

@@ -195,3 +195,36 @@ def test_load_interrupted_after_history_write_replays_cleanly(spark, sf_dir):
     cols = ["station_code", "collected_at", "bikes_available"]
     assert sorted(crashed.own_history().select(*cols).collect()) == sorted(clean.own_history().select(*cols).collect())
     assert crashed.table("quarantine").count() == want["rejected"]
+
+
+def test_files_out_of_offset_order_lose_nothing(spark, sf_dir, tmp_path):
+    records = spark.read.parquet(f"{sf_dir}/station_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
+    middle = records.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    whole, parts = Warehouse(spark, str(tmp_path / "whole")), Warehouse(spark, str(tmp_path / "parts"))
+    want = ingest_plan.ingest(whole, records, load_id=1)
+    late = ingest_plan.ingest(parts, records.filter(F.col("offset") >= middle), load_id=1)
+    early = ingest_plan.ingest(parts, records.filter(F.col("offset") < middle), load_id=2)
+    assert {k: late[k] + early[k] for k in want} == want
+    assert parts.history().count() == whole.history().count()
+    assert parts.latest().count() == whole.latest().count()
+    assert ingest_plan.ingest(parts, records, load_id=3)["received"] == 0
+
+
+def test_published_files_load_without_added_offsets(spark, tmp_path):
+    from stationflow.sources.sinks import publish_to_files
+    folder = str(tmp_path / "topic")
+    messages = spark.range(40).select(F.col("id").cast("string").alias("key"), F.lit("{}").alias("value"))
+    for _ in range(2):
+        publish_to_files(messages, folder, "stations", partitions=3)
+    counts = ingest_plan.ingest(Warehouse(spark, str(tmp_path / "wh")), spark.read.parquet(folder))
+    assert counts["received"] == 80
+
+
+def test_values_that_are_not_one_json_object_are_refused(spark):
+    from stationflow.sources.messages import INTEGER_TEXT, is_json_object
+    values = [b'{"a": 1}', b' {"a": 1}\n', b'{"a": "\xff"}', b'{"a": 1} x', b'{"a": 1}{"b": 2}', b'{"a": 1}, 2', b'{"a": 1}]',
+              b'[1]', b'{"a"', b'', None]
+    rows = spark.createDataFrame(list(enumerate(values)), "i int, v binary").select("i", is_json_object(F.col("v").cast("string")))
+    assert [ok for _, ok in sorted(rows.collect())] == [True, True] + [False] * 9
+    counts = spark.createDataFrame([("5",), ("5\n",)], "t string").select(F.col("t").rlike(INTEGER_TEXT)).collect()
+    assert [r[0] for r in counts] == [True, False]
