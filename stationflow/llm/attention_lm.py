@@ -10,7 +10,8 @@ batch of windows. An id is a leaf of a binary tree, so its probability takes
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql.types import DoubleType
 
 from stationflow.llm.packing import SPLIT
 from stationflow.llm.storage import materialize
-from stationflow.llm.text import SPACE_RUN, SPACES, ascii_lower, whole_text, words
+from stationflow.llm.text import ascii_lower, whole_text, words
 from stationflow.llm.weighted_sampling import weighted_terms
 
 #: Documents that the attention weights are fitted on. Word counts cover all training documents.
@@ -30,6 +31,10 @@ END, START = (1 << LEVELS) - 1, 1 << LEVELS
 CONTEXT, SCORED = 8, 24
 WIDTH = 16
 STEPS, BATCH, RATE = 1500, 64, 0.03
+#: Windows scored at once; their arrays fit a core's cache.
+SCORING_BATCH = 32
+#: Windows from which the texts read so far are scored.
+SCORING_GROUP = 2048
 #: Stands for the end of a text among its words, none of which has a space.
 END_WORD = " end"
 
@@ -140,30 +145,93 @@ class AttentionModel:
                 self.weights[name] -= np.float32(rate) * fixed.astype(np.float32)
         return self
 
-    def log10(self, ids: np.ndarray) -> float:
-        """Log10 probability of a whole text's ids, in batches of bounded size."""
-        inputs, targets = windows(ids)
-        total = 0.0
-        for at in range(0, len(inputs), 64):
-            log_p, _ = self.forward(inputs[at:at + 64], targets[at:at + 64])
-            total += float(log_p[targets[at:at + 64] >= 0].sum(dtype=np.float64))
-        return total / float(np.log(10))
+    def scorer(self) -> Callable[[Iterable[np.ndarray]], Iterator[float]]:
+        """A function from the ids of whole texts to each text's log10 probability.
 
+        Gives what :meth:`forward` gives, for a fraction of its time: products of weights are taken once, each id's
+        path through the tree is one row of a table, and nothing is kept for gradients.
+        """
+        w = self.weights
+        match = w["query"] @ w["key"].T / np.float32(WIDTH**0.5)
+        paths = w["node"][self.path] * self.side[..., None]
+        biases = np.ascontiguousarray((w["bias"][self.path] * self.side).T)
+        ones = np.ones(CONTEXT + SCORED, np.float32)
+
+        def log_p(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            x = w["embed"].take(inputs, axis=0)
+            x += w["place"]
+            late = x[:, CONTEXT:].reshape(-1, WIDTH)
+            scores = (late @ match).reshape(-1, SCORED, WIDTH) @ x.transpose(0, 2, 1)
+            scores += self.mask
+            np.minimum(scores, 80, out=scores)
+            np.exp(scores, out=scores)
+            mixed = (scores @ x).reshape(-1, WIDTH)
+            mixed /= (scores.reshape(-1, CONTEXT + SCORED) @ ones)[:, None]
+            mixed = late + mixed @ w["value"]
+            final = mixed + np.maximum(mixed @ w["hidden"], 0) @ w["out"]
+            ids = targets.reshape(-1)
+            margin = np.einsum("nld,nd->ln", paths.take(ids, axis=0), final) + biases.take(ids, axis=1)
+            return -np.log(np.prod(1 + np.exp(-margin.astype(np.float64)), axis=0))
+
+        def log10(texts: Iterable[np.ndarray]) -> Iterator[float]:
+            """Short texts share a batch of windows; a long one takes as many as it needs."""
+            waiting, size = [], 0
+            for ids in texts:
+                waiting.append(windows(ids))
+                size += len(waiting[-1][0])
+                if size >= SCORING_GROUP:
+                    yield from group(waiting)
+                    waiting, size = [], 0
+            if waiting:
+                yield from group(waiting)
+
+        def group(waiting: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[float]:
+            inputs, targets = map(np.concatenate, zip(*waiting, strict=True))
+            sums = np.empty(len(inputs))
+            for at in range(0, len(inputs), SCORING_BATCH):
+                wanted = targets[at:at + SCORING_BATCH]
+                found = log_p(inputs[at:at + SCORING_BATCH], wanted).reshape(wanted.shape)
+                sums[at:at + SCORING_BATCH] = np.where(wanted >= 0, found, 0).sum(axis=1)
+            starts = np.cumsum([0, *(len(one) for one, _ in waiting[:-1])])
+            yield from (np.add.reduceat(sums, starts) / np.log(10)).tolist()
+
+        return log10
+
+
+def lower_words(text: str) -> list[bytes]:
+    """The words of a text with A-Z lower-cased. On bytes, both steps touch ASCII only."""
+    return text.encode().lower().split()
 
-def model_text(text: Column) -> Column:
+
+def model_text(text: str) -> str:
     """What the model reads: lower-cased words, a space before each."""
-    spaced = F.btrim(F.regexp_replace(ascii_lower(text), SPACE_RUN, " "), F.lit(SPACES))
-    return F.when(spaced == "", "").otherwise(F.concat(F.lit(" "), spaced))
+    return b"".join(b" " + word for word in lower_words(text)).decode()
+
+
+def word_counts(df: DataFrame) -> DataFrame:
+    """(term, c): how often each word, by its hash, and the end of a text stand in the non-null column ``text``.
+
+    Each batch of texts is counted before anything is shuffled.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = Counter()
+            for text in batch["text"]:
+                seen.update(lower_words(text))
+            yield pd.DataFrame({"word": [*(word.decode() for word in seen), END_WORD], "n": [*seen.values(), len(batch)]})
+
+    counted = df.select("text").mapInPandas(count, "word string, n long")
+    return counted.groupBy(F.xxhash64("word").alias("term")).agg(F.sum("n").alias("c")).where("c > 0")
 
 
 def fit_attention(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> AttentionModel:
     """Train on about :data:`TRAINING_TEXTS` whole texts, chosen by their hash. Without any, the model stays untrained."""
     share = int(min(1.0, TRAINING_TEXTS / max(1, df.count())) * 1_000_000)
     body = whole_text(text)
-    chosen = df.where(F.pmod(F.xxhash64(F.lit(9), body), F.lit(1_000_000)) < share).select(model_text(body).alias("t"))
+    chosen = df.where(F.pmod(F.xxhash64(F.lit(9), body), F.lit(1_000_000)) < share).select(body.alias("t"))
     subwords = make_subwords(ranks)
     # The hash lets copies of one text in together, so the bound is put on distinct texts.
-    texts = sorted(row["t"] for row in chosen.distinct().limit(2 * TRAINING_TEXTS).collect())
+    texts = sorted({model_text(row["t"]) for row in chosen.distinct().limit(2 * TRAINING_TEXTS).collect()})
     if not texts:
         return AttentionModel()
     inputs, targets = map(np.concatenate, zip(*(windows(subwords(t)) for t in texts), strict=True))
@@ -173,10 +241,10 @@ def fit_attention(df: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
 def attention_score(text: Column, model: AttentionModel, ranks: dict[bytes, int]) -> Column:
     """The model's log10 probability of a non-null text."""
     def score(texts: pd.Series) -> pd.Series:
-        subwords = make_subwords(ranks)
-        return pd.Series([model.log10(subwords(t)) for t in texts], dtype="float64")
+        subwords, log10 = make_subwords(ranks), model.scorer()
+        return pd.Series(list(log10(subwords(model_text(t)) for t in texts)), dtype="float64")
 
-    return F.pandas_udf(score, DoubleType())(model_text(text))
+    return F.pandas_udf(score, DoubleType())(text)
 
 
 def score_texts(df: DataFrame, training: Column, rank_file: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,9 +260,9 @@ def score_texts(df: DataFrame, training: Column, rank_file: str, id_column: str
     model = fit_attention(rows.where("_training"), ranks)
     scored = materialize(rows.select(id_column, "_print", attention_score(F.col("text"), model, ranks).alias("score")),
                          "attention-scores")
-    terms = weighted_terms(rows, [id_column, "_print", "_training"],
+    terms = weighted_terms(rows, [id_column, "_print"],
                            F.array_append(words(ascii_lower(F.col("text"))), F.lit(END_WORD)))
-    counts = materialize(terms.where("_training").groupBy("term").agg(F.sum("weight").alias("c")), "word-counts")
+    counts = materialize(word_counts(rows.where("_training")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     smooth = F.log10((F.coalesce("c", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
     # Repeated rows add up in one group; each brings one end, so the number of ends tells how many they are.
