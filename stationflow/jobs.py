@@ -5,6 +5,10 @@ table, named after the table) and returns a DataFrame; jobs that also write
 tables say so in their docstring and write under the session's shared folder
 (``spark.checkpoint.dir``). Parameters default to the instants used by the
 operations reports.
+
+Jobs that load or refresh take ``warehouse``, the folder of a lasting warehouse:
+each run continues from what earlier ones stored there. Without it, a run starts
+a warehouse of its own.
 """
 
 from __future__ import annotations
@@ -16,21 +20,22 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.timecols import ts_lit
 from stationflow.operators import (
-    approx, clustering, forecasting, geo, indicators, latest, loader, profiles, quality, ranking, rollups,
+    approx, clustering, forecasting, geo, indicators, loader, profiles, quality, ranking, rollups,
     sequences, topic,
 )
 from stationflow.operators.loader import rejected
 from stationflow.operators.ranking import RANKING_COLUMNS
 from stationflow.operators.rollups import DAILY_COLUMNS, HOURLY_COLUMNS
+from stationflow.plans import cycle
 from stationflow.plans.ingest import (
     QUARANTINE_COLUMNS, RECORD_COORDS, decode_records, ingest, ingest_pages, inserted_by, load_records,
     records_after_offsets,
 )
-from stationflow.plans.maintenance import replay_messages, rewrite_history, unify_status_rows
-from stationflow.plans.refresh import append_ranking, refresh_rollups, write_ranking_history
+from stationflow.plans.maintenance import replay_messages, rewrite_history, unify_status_in_place
+from stationflow.plans.refresh import append_ranking, mark_history_pending, refresh_rollups, write_ranking_history
 from stationflow.plans.refresh import refresh_cycle as run_refresh_cycle
 from stationflow.plans.warehouse import Warehouse
-from stationflow.schemas import SNAPSHOT_COLUMNS
+from stationflow.schemas import LATEST_COLUMNS, SNAPSHOT_COLUMNS
 from stationflow.session import ensure_utc, new_run_folder, shared_root
 from stationflow.sources.pages import MESSAGE_COLUMNS
 from stationflow.sources.pages import collect_station_pages as collect_pages
@@ -70,13 +75,14 @@ def stale_stations(spark: SparkSession, data_dir: str, as_of=AS_OF,
                                      dt.timedelta(minutes=threshold_minutes))
 
 
-def compute_station_ranking(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def compute_station_ranking(spark: SparkSession, data_dir: str, as_of=AS_OF,
+                            warehouse: str | None = None) -> DataFrame:
     """The 24-hour ranking run at as_of, appended to a ranking history; returns the stored run."""
-    wh = _warehouse(spark, data_dir, "ranking")
+    wh = _warehouse(spark, data_dir, "ranking", warehouse)
     append_ranking(wh, as_of)
     table = wh.table("ranking")
     if table is None:
-        return ranking.station_ranking(_snapshots(spark, data_dir), as_of)
+        return ranking.station_ranking(wh.history().limit(0), as_of)
     return table.filter(F.col("computed_at") == ts_lit(as_of)).select(*RANKING_COLUMNS)
 
 
@@ -122,9 +128,13 @@ def weekly_heatmap(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame
     return indicators.weekly_heatmap(_snapshots(spark, data_dir), as_of)
 
 
-def latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest state per station rebuilt from the full history."""
-    return latest.latest_station_state(_snapshots(spark, data_dir))
+def latest_station_state(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Latest state per station rebuilt from the full history and published as the latest-state table."""
+    wh = _warehouse(spark, data_dir, "latest-state", warehouse)
+    state = loader.latest_from_history(wh.history())
+    wh.publish_latest(state)
+    stored = wh.latest()
+    return (state.limit(0) if stored is None else stored).select(*LATEST_COLUMNS)
 
 
 def hourly_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,9 +374,9 @@ def empty_risk_next_hour(spark: SparkSession, data_dir: str, cutoff=CUTOFF) -> D
 
 # --- loads ----------------------------------------------------------------------
 
-def _warehouse(spark: SparkSession, data_dir: str, name: str):
+def _warehouse(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> Warehouse:
     ensure_utc(spark)
-    return Warehouse(spark, new_run_folder(spark, name), seed_history=table_path(data_dir, SNAPSHOTS))
+    return Warehouse(spark, folder or new_run_folder(spark, name), seed_history=table_path(data_dir, SNAPSHOTS))
 
 
 def _loaded_at():
@@ -389,21 +399,22 @@ def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_records(decoded, read_snapshots(spark, data_dir), stamp).counts
 
 
-def ingest_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_topic_batch(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the whole topic into a warehouse seeded with the stored history.
 
     Writes history, latest state, quarantine, run counts and read positions
     under the shared folder; returns the rows the load appended.
     """
-    wh = _warehouse(spark, data_dir, "ingest")
+    wh = _warehouse(spark, data_dir, "ingest", warehouse)
     loaded_at = _loaded_at()
     ingest(wh, read_messages(spark, data_dir), loaded_at)
     return inserted_by(wh, loaded_at)
 
 
-def resume_ingest_from_offsets(spark: SparkSession, data_dir: str, group_id: str = "dag-ingest") -> DataFrame:
+def resume_ingest_from_offsets(spark: SparkSession, data_dir: str, group_id: str = "dag-ingest",
+                               warehouse: str | None = None) -> DataFrame:
     """Load only the records a consumer group has not committed yet; returns appended rows."""
-    wh = _warehouse(spark, data_dir, "resume")
+    wh = _warehouse(spark, data_dir, "resume", warehouse)
     loaded_at = _loaded_at()
     todo = records_after_offsets(read_messages(spark, data_dir), read_offsets(spark, data_dir), group_id)
     ingest(wh, todo, loaded_at)
@@ -445,18 +456,17 @@ def load_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- refresh --------------------------------------------------------------------
 
-def _seed_pending(wh) -> None:
-    """Mark every collection date of the seed history as pending (an initial build)."""
-    dates = (wh.history().select(F.to_date("collected_at").alias("collected_date")).distinct()
-             .withColumn("load_id", F.lit(0).cast("long")))
-    wh.append("pending", dates)
-
-
 def _history_dates(wh) -> list:
     """Collection dates present in the history (one small row per date)."""
     return [r[0] for r in wh.history().select(F.to_date("collected_at")).distinct().collect()]
 
 
+def _stored(wh: Warehouse, table: str, build) -> DataFrame:
+    """A stored table; where nothing was ever written, what `build` makes of no snapshots."""
+    stored = wh.table(table)
+    return build(wh.history().limit(0)) if stored is None else stored
+
+
 def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup table, built date partition by date partition; returns the table.
 
@@ -465,14 +475,14 @@ def refresh_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = _warehouse(spark, data_dir, "hourly")
     refresh_rollups(wh, _history_dates(wh), tables=("hourly",))
-    return wh.table("hourly").select(*HOURLY_COLUMNS)
+    return _stored(wh, "hourly", rollups.hourly_station_stats).select(*HOURLY_COLUMNS)
 
 
 def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup table, built date partition by date partition; returns the table."""
     wh = _warehouse(spark, data_dir, "daily")
     refresh_rollups(wh, _history_dates(wh), tables=("daily",))
-    return wh.table("daily").select(*DAILY_COLUMNS)
+    return _stored(wh, "daily", rollups.daily_station_stats).select(*DAILY_COLUMNS)
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -482,19 +492,35 @@ def data_quality_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
     return checks
 
 
-def refresh_cycle(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def refresh_cycle(spark: SparkSession, data_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
     """Rollups, ranking run and quality checks at one as_of; returns the checks."""
-    wh = _warehouse(spark, data_dir, "cycle")
-    _seed_pending(wh)
+    wh = _warehouse(spark, data_dir, "cycle", warehouse)
+    if wh.table("hourly") is None:
+        mark_history_pending(wh)
     return run_refresh_cycle(wh, as_of)
 
 
+def run_load_cycle(spark: SparkSession, data_dir: str, as_of=None, group_id: str = "dag-ingest",
+                   warehouse: str | None = None) -> DataFrame:
+    """The whole scheduled cycle on one warehouse: load what is unread, refresh, rank, check.
+
+    Loads the topic records that neither the consumer group nor an earlier
+    cycle has read. `as_of` defaults to the newest collection time of the
+    history after the load. Returns one row (measure, value) per count of the
+    load, size of a stored table and observed value of a quality check.
+    """
+    wh = _warehouse(spark, data_dir, "load-cycle", warehouse)
+    return cycle.load_cycle(wh, records_after_offsets(read_messages(spark, data_dir), read_offsets(spark, data_dir),
+                                                      group_id), as_of)
+
+
 def ranking_backfill(spark: SparkSession, data_dir: str, day_start=DAY_START, count: int = 288) -> DataFrame:
     """Ranking history as if a run had been computed every 5 minutes over one day."""
     wh = _warehouse(spark, data_dir, "backfill")
     runs = ranking.ranking_runs(wh.history(), day_start, dt.timedelta(minutes=5), count)
     write_ranking_history(wh, runs)
-    return wh.table("ranking").select(*RANKING_COLUMNS)
+    stored = wh.table("ranking")
+    return (runs.limit(0) if stored is None else stored).select(*RANKING_COLUMNS)
 
 
 def ranking_top_stability(spark: SparkSession, data_dir: str, day_start=DAY_START, count: int = 288,
@@ -514,8 +540,18 @@ def rebuild_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unify_status_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History with one spelling of the closed status."""
-    return unify_status_rows(_snapshots(spark, data_dir))
+    """History with one spelling of the closed status.
+
+    Lays the history out by date and then rewrites only the dates that hold
+    the other spelling.
+    """
+    snapshots = _snapshots(spark, data_dir)
+    if snapshots.isEmpty():
+        return snapshots.select(*SNAPSHOT_COLUMNS)
+    target = new_run_folder(spark, "history")
+    rewrite_history(snapshots, target)
+    unify_status_in_place(spark, target)
+    return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS)
 
 
 def replay_history_to_topic(spark: SparkSession, data_dir: str,
@@ -547,7 +583,8 @@ def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, root, seed_history=table_path(data_dir, SNAPSHOTS))
     stream = stream_sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
     ingest_stream.start_ingest_stream(wh, stream, root + "/_checkpoint").awaitTermination()
-    return wh.own_history().select(*SNAPSHOT_COLUMNS)
+    stored = wh.own_history()
+    return (wh.history().limit(0) if stored is None else stored).select(*SNAPSHOT_COLUMNS)
 
 
 def ingest_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

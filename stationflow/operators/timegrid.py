@@ -61,8 +61,12 @@ def attach_runs(rows: DataFrame, start, step: dt.timedelta, count: int,
     """Copy each row to the runs k with t_k - window <= ts <= t_k.
 
     A row lands in about window / step + 1 runs, so use this only for short
-    windows (a few steps). Adds column ``k``.
+    windows (a few steps). Adds column ``k``. The outer bounds of the grid are
+    literals, so the scan reads only the time range that any run covers.
     """
+    first = grid_time(start, step, F.lit(0)) - F.make_dt_interval(secs=F.lit(window.total_seconds()))
+    last = grid_time(start, step, F.lit(count - 1))
+    rows = rows.filter((F.col(ts) >= first) & (F.col(ts) <= last))
     lo = F.greatest(ceil_slot(F.col(ts), start, step), F.lit(0))
     hi = F.least(floor_slot(F.col(ts) + F.make_dt_interval(secs=F.lit(window.total_seconds())),
                             start, step), F.lit(count - 1))

@@ -62,7 +62,8 @@ def unify_status_in_place(spark, history_path: str) -> list:
     fixed = (unify_status_rows(table.filter(F.col("collected_date").isin(dates)))
              .withColumn("collected_date", F.to_date("collected_at"))
              .checkpoint(eager=True))
-    (fixed.repartition("collected_date").sortWithinPartitions("station_code", "collected_at")
+    (fixed.repartitionByRange("collected_date", "station_code", "collected_at")
+     .sortWithinPartitions("collected_date", "station_code", "collected_at")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("collected_date").parquet(history_path))
     return dates

@@ -73,6 +73,13 @@ def refresh_rollups(warehouse: Warehouse, dates: list | None = None,
     return sorted(refreshed)
 
 
+def mark_history_pending(warehouse: Warehouse) -> None:
+    """Have every collection date of the history refreshed: the initial build of the rollups."""
+    dates = (warehouse.history().select(F.to_date("collected_at").alias("collected_date")).distinct()
+             .withColumn("load_id", F.lit(0).cast("long")))
+    warehouse.append("pending", dates, keys=["collected_date", "load_id"])
+
+
 def append_ranking(warehouse: Warehouse, as_of) -> bool:
     """Append the ranking run at as_of unless that run is already stored."""
     existing = warehouse.table("ranking")
@@ -95,6 +102,6 @@ def refresh_cycle(warehouse: Warehouse, as_of) -> DataFrame:
     """Hourly and daily rollups, then the ranking run and the quality checks, at one as_of."""
     refresh_rollups(warehouse)
     append_ranking(warehouse, as_of)
-    checks = quality.data_quality_checks(warehouse.history(), as_of)
+    checks = quality.data_quality_checks(warehouse.history(since=as_utc(as_of) - quality.WINDOW), as_of)
     quality.log_warnings(checks.collect())
     return checks

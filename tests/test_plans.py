@@ -6,6 +6,7 @@ from stationflow import jobs
 
 WINDOWED = [
     ("network_overview", jobs.network_overview),
+    ("network_overview_timeline", jobs.network_overview_timeline),
     ("top_saturated_stations", jobs.top_saturated_stations),
     ("hourly_network_profile", jobs.hourly_network_profile),
     ("bike_type_mix", jobs.bike_type_mix),
