@@ -6,8 +6,7 @@ tables say so in their docstring and write under the session's shared folder
 (``spark.checkpoint.dir``). Parameters default to the instants used by the
 operations reports.
 
-Jobs that load or refresh take ``warehouse``, the folder of a lasting warehouse:
-each run continues from what earlier ones stored there. Without it, a run starts
+Some jobs take ``warehouse``, the folder of a lasting warehouse: each run continues from what earlier ones stored there. Without it, a run starts
 a warehouse of its own.
 """
 
