@@ -1,15 +1,17 @@
 """Texts scored by a small causal self-attention model, beside a word-frequency score.
 
-The model predicts subword ids. It is trained in numpy on a bounded sample of
-texts and then scores every text in overlapping windows: each id is scored once,
-with at least :data:`CONTEXT` earlier ids in view, by one masked attention over a
-batch of windows. An id is a leaf of a binary tree, so its probability takes
+The model predicts subword ids. It learns from every training text: in each of
+:data:`ROUNDS` rounds all partitions train a copy of the weights on their own
+texts, and the copies are averaged. It then scores every text in overlapping
+windows: each id is scored once, with at least :data:`CONTEXT` earlier ids in view
+where the text has them, by one masked attention over a batch of windows. An id is a leaf of a binary tree, so its probability takes
 :data:`LEVELS` yes-or-no steps and no sum over the vocabulary.
 """
 
 from __future__ import annotations
 
 import base64
+import copy
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
@@ -17,24 +19,26 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from stationflow.llm.packing import SPLIT
 from stationflow.llm.storage import materialize
 from stationflow.llm.text import ascii_lower, whole_text, words
 from stationflow.llm.weighted_sampling import weighted_terms
 
-#: Documents that the attention weights are fitted on. Word counts cover all training documents.
-TRAINING_TEXTS = 2_000
 LEVELS = 12
 END, START = (1 << LEVELS) - 1, 1 << LEVELS
-CONTEXT, SCORED = 8, 24
+CONTEXT, SCORED = 64, 64
 WIDTH = 16
-STEPS, BATCH, RATE = 1500, 64, 0.03
+BATCH, RATE = 32, 0.03
+#: Times that the partitions' weights are averaged. Each round takes its own share of the texts.
+ROUNDS = 8
+#: Texts with fewer ids than this are gone through repeatedly until the model has seen so many.
+LEAST_IDS = 2_000_000
 #: Windows scored at once; their arrays fit a core's cache.
 SCORING_BATCH = 32
-#: Windows from which the texts read so far are scored.
-SCORING_GROUP = 2048
+#: Windows from which the texts read so far are scored or trained on.
+GROUP = 2048
 #: Stands for the end of a text among its words, none of which has a space.
 END_WORD = " end"
 
@@ -65,6 +69,25 @@ def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return inputs, targets.reshape(count, SCORED)
 
 
+def window_groups(texts: Iterable[np.ndarray]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The windows of each text. Short texts share a group; a long one is a group of any size."""
+    waiting, size = [], 0
+    for ids in texts:
+        waiting.append(windows(ids))
+        size += len(waiting[-1][0])
+        if size >= GROUP:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def _add_rows(out: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
+    """Add to ``out`` the sums of the rows of each key. Equal keys stand together."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    out[keys[starts]] += np.add.reduceat(rows, starts)
+
+
 class AttentionModel:
     """One causal attention layer and one hidden layer over subword ids, with a binary tree as output."""
 
@@ -75,6 +98,9 @@ class AttentionModel:
         self.weights = {k: (rng.standard_normal(s) * 0.25).astype(np.float32) for k, s in shapes.items()}
         self.weights["node"] *= 0.1
         self.weights["bias"] = np.zeros(1 << LEVELS, np.float32)
+        self.mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.steps = 0
         # Position CONTEXT + i may look at all inputs up to itself.
         seen = np.arange(CONTEXT + SCORED)[None, :] <= np.arange(CONTEXT, CONTEXT + SCORED)[:, None]
         self.mask = np.where(seen, 0, -1e9).astype(np.float32)
@@ -94,8 +120,8 @@ class AttentionModel:
         mixed = late + attention @ v
         hidden = np.maximum(mixed @ w["hidden"], 0)
         final = mixed + hidden @ w["out"]
-        nodes, side = self.path[targets], self.side[targets]
-        at_nodes = w["node"][nodes]
+        nodes, side = self.path.take(targets, axis=0), self.side.take(targets, axis=0)
+        at_nodes = w["node"].take(nodes, axis=0)
         margin = side * ((at_nodes @ final[..., None])[..., 0] + w["bias"][nodes])
         log_p = -np.log(np.prod(1 + np.exp(-margin.astype(np.float64)), axis=2))
         return log_p, (inputs, x, q, k, v, attention, mixed, hidden, final, nodes, side, at_nodes, margin)
@@ -107,8 +133,12 @@ class AttentionModel:
         flat = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
         g = {name: np.zeros_like(value) for name, value in w.items()}
         d_score = (-side / (1 + np.exp(np.clip(margin, -30, 30))) * used[..., None] / used.sum()).astype(np.float32)
-        np.add.at(g["bias"], nodes, d_score)
-        np.add.at(g["node"], nodes, d_score[..., None] * final[:, :, None, :])
+        # Sorted by the last node, ids below any node of the tree stand together.
+        order = np.argsort(nodes[..., -1], axis=None)
+        paths, shares, finals = nodes.reshape(-1, LEVELS)[order], d_score.reshape(-1, LEVELS)[order], final.reshape(-1, d)[order]
+        for level in range(LEVELS):
+            _add_rows(g["bias"], paths[:, level], shares[:, level])
+            _add_rows(g["node"], paths[:, level], shares[:, level, None] * finals)
         d_final = (d_score[..., None, :] @ at_nodes)[..., 0, :]
         g["out"] = flat(hidden, d_final)
         d_hidden = d_final @ w["out"].T * (hidden > 0)
@@ -122,29 +152,48 @@ class AttentionModel:
         d_x = d_k @ w["key"].T + d_v @ w["value"].T
         d_x[:, CONTEXT:] += d_mixed + d_q @ w["query"].T
         g["place"] = d_x.sum(axis=0)
-        np.add.at(g["embed"], inputs, d_x)
+        order = np.argsort(inputs, axis=None)
+        _add_rows(g["embed"], inputs.reshape(-1)[order], d_x.reshape(-1, d)[order])
         return g
 
-    def fit(self, inputs: np.ndarray, targets: np.ndarray, steps: int = STEPS, seed: int = 0) -> AttentionModel:
-        """Adam over random batches of windows, from tree nodes that start at the ids' own frequencies."""
-        rng = np.random.default_rng(seed)
-        counts = np.bincount(targets[targets >= 0], minlength=1 << LEVELS) + 0.5
+    def start_from(self, counts: np.ndarray) -> AttentionModel:
+        """Let the tree nodes give each id its own frequency, from the count of every id."""
         for level in range(LEVELS):
-            halves = counts.reshape(1 << level, 2, -1).sum(axis=2)
+            halves = (counts + 0.5).reshape(1 << level, 2, -1).sum(axis=2)
             self.weights["bias"][1 << level:2 << level] = np.log(halves[:, 0] / halves[:, 1])
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for step in range(1, steps + 1):
-            rows = rng.integers(0, len(inputs), BATCH)
+        return self
+
+    def fit(self, inputs: np.ndarray, targets: np.ndarray, steps: int, rate: float = RATE, seed: int = 0) -> AttentionModel:
+        """Adam over batches of windows in random order. None comes again before all have been used."""
+        rng = np.random.default_rng(seed)
+        order = np.concatenate([rng.permutation(len(inputs)) for _ in range(-(-steps * BATCH // len(inputs)))])
+        for at in range(0, steps * BATCH, BATCH):
+            rows = order[at:at + BATCH]
             _, kept = self.forward(inputs[rows], targets[rows])
-            rate = RATE * min(1.0, 2 * (1 - step / (steps + 1)))
+            self.steps += 1
             for name, g in self.gradients(kept, targets[rows] >= 0).items():
-                mean[name] = 0.9 * mean[name] + 0.1 * g
-                square[name] = 0.99 * square[name] + 0.01 * g * g
-                fixed = (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-                self.weights[name] -= np.float32(rate) * fixed.astype(np.float32)
+                mean, square = self.mean[name], self.square[name]
+                mean += np.float32(0.1) * (g - mean)
+                square += np.float32(0.01) * (g * g - square)
+                size = np.sqrt(square / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8)
+                self.weights[name] -= np.float32(rate / (1 - 0.9**self.steps)) * mean / size
         return self
 
+    def state(self) -> np.ndarray:
+        """All that training changes, as one vector that can be averaged."""
+        parts = (part[name].ravel() for part in (self.weights, self.mean, self.square) for name in self.weights)
+        return np.concatenate([*parts, [self.steps]])
+
+    def with_state(self, state: np.ndarray) -> AttentionModel:
+        """A copy of the model with another :meth:`state`."""
+        other, at = copy.deepcopy(self), 0
+        for part in (other.weights, other.mean, other.square):
+            for name, old in part.items():
+                part[name] = state[at:at + old.size].reshape(old.shape).astype(np.float32)
+                at += old.size
+        other.steps = round(state[at])
+        return other
+
     def scorer(self) -> Callable[[Iterable[np.ndarray]], Iterator[float]]:
         """A function from the ids of whole texts to each text's log10 probability.
 
@@ -174,15 +223,7 @@ class AttentionModel:
             return -np.log(np.prod(1 + np.exp(-margin.astype(np.float64)), axis=0))
 
         def log10(texts: Iterable[np.ndarray]) -> Iterator[float]:
-            """Short texts share a batch of windows; a long one takes as many as it needs."""
-            waiting, size = [], 0
-            for ids in texts:
-                waiting.append(windows(ids))
-                size += len(waiting[-1][0])
-                if size >= SCORING_GROUP:
-                    yield from group(waiting)
-                    waiting, size = [], 0
-            if waiting:
+            for waiting in window_groups(texts):
                 yield from group(waiting)
 
         def group(waiting: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[float]:
@@ -224,27 +265,69 @@ def word_counts(df: DataFrame) -> DataFrame:
     return counted.groupBy(F.xxhash64("word").alias("term")).agg(F.sum("n").alias("c")).where("c > 0")
 
 
-def fit_attention(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> AttentionModel:
-    """Train on about :data:`TRAINING_TEXTS` whole texts, chosen by their hash. Without any, the model stays untrained."""
-    share = int(min(1.0, TRAINING_TEXTS / max(1, df.count())) * 1_000_000)
-    body = whole_text(text)
-    chosen = df.where(F.pmod(F.xxhash64(F.lit(9), body), F.lit(1_000_000)) < share).select(body.alias("t"))
-    subwords = make_subwords(ranks)
-    # The hash lets copies of one text in together, so the bound is put on distinct texts.
-    texts = sorted({model_text(row["t"]) for row in chosen.distinct().limit(2 * TRAINING_TEXTS).collect()})
-    if not texts:
-        return AttentionModel()
-    inputs, targets = map(np.concatenate, zip(*(windows(subwords(t)) for t in texts), strict=True))
-    return AttentionModel().fit(inputs, targets)
-
-
-def attention_score(text: Column, model: AttentionModel, ranks: dict[bytes, int]) -> Column:
-    """The model's log10 probability of a non-null text."""
+def subword_ids(text: Column, ranks: dict[bytes, int]) -> Column:
+    """The ids that the model reads of a non-null text, two bytes each."""
+    def encode(texts: pd.Series) -> pd.Series:
+        subwords = make_subwords(ranks)
+        return pd.Series([subwords(model_text(t)).tobytes() for t in texts], dtype="object")
+
+    return F.pandas_udf(encode, BinaryType())(text)
+
+
+def id_counts(df: DataFrame) -> np.ndarray:
+    """How often each id stands in the column ``ids``."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(1 << LEVELS, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                seen += np.bincount(np.frombuffer(ids, np.int16), minlength=1 << LEVELS)
+        yield pd.DataFrame({"id": np.flatnonzero(seen), "n": seen[seen > 0]})
+
+    counts = np.zeros(1 << LEVELS, np.int64)
+    for row in df.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[row["id"]] = row["n"]
+    return counts
+
+
+def train_round(df: DataFrame, model: AttentionModel, repeats: int, rate: float) -> AttentionModel:
+    """Train a copy of the model on the ``ids`` of each partition, and average the copies by their windows."""
+    def train(rows: Iterator) -> Iterator[tuple[int, np.ndarray]]:
+        mine, n = copy.deepcopy(model), 0
+        for group in window_groups(np.frombuffer(row["ids"], np.int16) for row in rows):
+            inputs, targets = map(np.concatenate, zip(*group, strict=True))
+            mine.fit(inputs, targets, -(-repeats * len(inputs) // BATCH), rate, seed=n)
+            n += len(inputs)
+        if n:
+            yield n, n * mine.state()
+
+    def add(a: tuple, b: tuple) -> tuple:
+        return a[0] + b[0], a[1] + b[1]
+
+    # Sums are merged on the executors first, so the driver gets few of them however many partitions there are.
+    n, total = df.select("ids").rdd.mapPartitions(train).treeAggregate((0, 0.0), add, add)
+    return model.with_state(total / n) if n else model
+
+
+def fit_attention(df: DataFrame) -> AttentionModel:
+    """Train on all rows (ids, part), where ``part`` deals them over the rounds. Without any, the model stays untrained."""
+    model, counts = AttentionModel(), id_counts(df)
+    if not counts.any():
+        return model
+    model.start_from(counts)
+    passes = -(-LEAST_IDS // int(counts.sum()))
+    for turn in range(ROUNDS):
+        parts = {(turn * passes + i) % ROUNDS for i in range(min(passes, ROUNDS))}
+        rate = RATE * min(1.0, 2 * (1 - turn / ROUNDS))
+        model = train_round(df.where(F.col("part").isin(parts)), model, -(-passes // ROUNDS), rate)
+    return model
+
+
+def attention_score(ids: Column, model: AttentionModel) -> Column:
+    """The model's log10 probability of a text, from its ids."""
     def score(texts: pd.Series) -> pd.Series:
-        subwords, log10 = make_subwords(ranks), model.scorer()
-        return pd.Series(list(log10(subwords(model_text(t)) for t in texts)), dtype="float64")
+        return pd.Series(list(model.scorer()(np.frombuffer(ids, np.int16) for ids in texts)), dtype="float64")
 
-    return F.pandas_udf(score, DoubleType())(text)
+    return F.pandas_udf(score, DoubleType())(ids)
 
 
 def score_texts(df: DataFrame, training: Column, rank_file: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -257,8 +340,12 @@ def score_texts(df: DataFrame, training: Column, rank_file: str, id_column: str
     ranks = load_ranks(rank_file)
     body = whole_text(text)
     rows = df.select(F.col(id_column), F.xxhash64(body).alias("_print"), body.alias("text"), training.alias("_training"))
-    model = fit_attention(rows.where("_training"), ranks)
-    scored = materialize(rows.select(id_column, "_print", attention_score(F.col("text"), model, ranks).alias("score")),
+    # The id takes part, so that copies of one text are spread over the rounds.
+    part = F.pmod(F.xxhash64(F.lit(9), "_print", id_column), F.lit(ROUNDS))
+    encoded = materialize(rows.select(id_column, "_print", "_training", part.alias("part"),
+                                      subword_ids(F.col("text"), ranks).alias("ids")), "subwords")
+    model = fit_attention(encoded.where("_training").select("ids", "part"))
+    scored = materialize(encoded.select(id_column, "_print", attention_score(F.col("ids"), model).alias("score")),
                          "attention-scores")
     terms = weighted_terms(rows, [id_column, "_print"],
                            F.array_append(words(ascii_lower(F.col("text"))), F.lit(END_WORD)))
