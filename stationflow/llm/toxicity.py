@@ -111,13 +111,16 @@ def feature_column(text: Column, lexicon: frozenset[str]) -> Column:
 
 
 def _sample(labelled: DataFrame, id_column: str, label: str) -> DataFrame:
-    """About :data:`SAMPLE_PER_CLASS` labelled ids of each class, chosen by a hash of the id."""
+    """About :data:`SAMPLE_PER_CLASS` labelled ids of each class, chosen by a hash of the id.
+
+    ``_weight`` is how many labels of its class a row stands for, so that weighted rows keep the mix of all labels.
+    """
     counts = {row[0]: row[1] for row in labelled.groupBy(label).agg(F.count("*")).collect()}
     place = F.pmod(F.xxhash64(F.lit(5), id_column), F.lit(1_000_000))
     limit = F.lit(0)
     for value, n in counts.items():
-        limit = F.when(F.col(label) == value, int(min(1.0, SAMPLE_PER_CLASS / n) * 1_000_000)).otherwise(limit)
-    return labelled.where(place < limit)
+        limit = F.when(F.col(label) == value, max(1, int(min(1.0, SAMPLE_PER_CLASS / n) * 1_000_000))).otherwise(limit)
+    return labelled.where(place < limit).withColumn("_weight", 1_000_000 / F.greatest(limit, F.lit(1)))
 
 
 def fit_toxicity(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -133,17 +136,18 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     calibrates = F.pmod(F.xxhash64(F.lit(6), id_column), F.lit(3)) == 0
     labelled = materialize(labelled.withColumn("_late", calibrates), "toxicity-labels")
     texts = materialize(df.select(id_column, whole_text(text).alias("text")).join(labelled, id_column)
-                        .select("text", "toxic", "_late"), "toxicity-texts")
+                        .select("text", "toxic", "_late", "_weight"), "toxicity-texts")
     lexicon = learn_lexicon(texts.where("not _late").select("text", "toxic"))
     rows = materialize(texts.select(feature_column(F.col("text"), lexicon).alias("_values"),
-                                    F.col("toxic").cast("double").alias("toxic"), "_late"), "toxicity-features")
+                                    F.col("toxic").cast("double").alias("toxic"), "_late", "_weight"), "toxicity-features")
     if rows.groupBy("_late", "toxic").count().count() < 4:
         return ToxicityModel(lexicon, None, None)
-    rows = rows.select(array_to_vector("_values").alias("_features"), "toxic", "_late")
-    trees = GBTClassifier(featuresCol="_features", labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=3,
-                          maxBins=64).fit(rows.where("not _late"))
-    raw = _margin(trees, rows.where("_late")).select("toxic", "_margin")
-    calibration = IsotonicRegression(featuresCol="_margin", labelCol="toxic", predictionCol="_score").fit(raw)
+    rows = rows.select(array_to_vector("_values").alias("_features"), "toxic", "_late", "_weight")
+    trees = GBTClassifier(featuresCol="_features", labelCol="toxic", weightCol="_weight", maxIter=20, maxDepth=3,
+                          stepSize=0.3, seed=3, maxBins=64).fit(rows.where("not _late"))
+    raw = _margin(trees, rows.where("_late")).select("toxic", "_margin", "_weight")
+    calibration = IsotonicRegression(featuresCol="_margin", labelCol="toxic", weightCol="_weight",
+                                     predictionCol="_score").fit(raw)
     return ToxicityModel(lexicon, trees, calibration)
 
 
