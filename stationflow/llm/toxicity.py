@@ -34,8 +34,10 @@ SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr eu
                           "tú ti tus usted ustedes vosotros".split())
 NEAR = 4
 LETTERS = r"[^\W\d_]+"
-DISGUISED = r"[^\W\d_]+[0-9@$!*]+[^\W\d_]+"
-PLAIN = str.maketrans("013457@$!", "oieastasi")
+#: A run of letters and substitute symbols from its start, with at least one symbol.
+DISGUISED = r"(?<![^\W\d_])[^\W\d_]*+[0-9@$!*](?:[^\W_]|[@$!*])*+"
+#: Letters that symbols stand for. 1 and ! may be i or l, so l is read as i on both sides of a comparison.
+PLAIN = str.maketrans("013457@$!l", "oieastasii")
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,12 @@ def learn_lexicon(texts: DataFrame) -> frozenset[str]:
     return frozenset(row["start"] for row in best.select("start").collect())
 
 
+def disguised_words(low: str) -> list[str]:
+    """Words of a lower-case text in which symbols replace letters. Closing exclamation marks and stars around a word don't count."""
+    found = (word.lstrip("*").rstrip("!*") for word in re.findall(DISGUISED, low))
+    return [word for word in found if not word.isalpha() and any(map(str.isalpha, word))]
+
+
 def feature_column(text: Column, lexicon: frozenset[str]) -> Column:
     """Dense features of a whole text as an array of doubles; zeros for an empty one."""
     # One class per character of the first 256: capital, digit, emphasis, other punctuation.
@@ -79,8 +87,12 @@ def feature_column(text: Column, lexicon: frozenset[str]) -> Column:
         char = chr(code)
         classes[code] = (1 if char.isupper() else 2 if char.isdigit() else 3 if char in "!?" else
                          4 if not char.isalnum() and not char.isspace() else 0)
-    find_words, find_disguised = re.compile(LETTERS).findall, re.compile(DISGUISED).findall
+    find_words = re.compile(LETTERS).findall
     entries, lengths, near, second_person, plain = lexicon | INSULTS, PREFIXES, NEAR, SECOND_PERSON, PLAIN
+    plain_entries = {entry.translate(plain) for entry in entries}
+
+    def begins(word: str, among: set[str] | frozenset[str]) -> bool:
+        return word in among or any(word[:n] in among for n in lengths if len(word) > n)
 
     def features(texts: pd.Series) -> pd.Series:
         known: dict[str, bool] = {}
@@ -90,7 +102,7 @@ def feature_column(text: Column, lexicon: frozenset[str]) -> Column:
             if hit is None:
                 if len(known) > 500_000:
                     known.clear()
-                hit = known[word] = word in entries or any(word[:n] in entries for n in lengths if len(word) > n)
+                hit = known[word] = begins(word, entries)
             return hit
 
         def measure(body: str) -> list[float]:
@@ -98,11 +110,11 @@ def feature_column(text: Column, lexicon: frozenset[str]) -> Column:
             found = find_words(low)
             hits = [i for i, word in enumerate(found) if is_hit(word)]
             addressed = sum(not second_person.isdisjoint(found[max(0, i - near):i + near + 1]) for i in hits)
-            disguised = find_disguised(low)
+            disguised = disguised_words(low)
             kinds = np.bincount(classes[np.frombuffer(body.encode("latin-1", "replace"), np.uint8)], minlength=5)
             n, chars = max(1, len(found)), max(1, len(body))
             return [len(hits) / n, math.log1p(len(hits)), math.log1p(len({found[i] for i in hits})), addressed / n,
-                    math.log1p(sum(is_hit(w.translate(plain)) for w in disguised)), len(disguised) / n,
+                    math.log1p(sum(begins(w.translate(plain), plain_entries) for w in disguised)), len(disguised) / n,
                     *(float(k) / chars for k in kinds[1:5]), math.log1p(len(found))]
 
         return pd.Series([measure(body) if body else [0.0] * 11 for body in texts])
