@@ -23,7 +23,7 @@ HEX = r"[0-9a-f]{16,}"
 MIN_ASSIGNED = 12
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 #: Log-likelihood ratio from which a run counts as random. It outweighs odds of e^12 to 1 that a run is ordinary.
 MIN_RATIO = 12.0
 #: Weight of the fallback for unseen character pairs, in observations.
@@ -55,14 +55,16 @@ def _spans(text: Column, pattern: str, found: Column, rank: int) -> Column:
 def sample_strings(df: DataFrame, text: str = "text") -> DataFrame:
     """Labelled training rows (token, is_random).
 
-    Ordinary tokens are the words of about :data:`SAMPLE_DOCUMENTS` documents;
+    Ordinary tokens are the words of about :data:`SAMPLE_DOCUMENTS` documents, as
+    they stand and in capitals, so that headings don't look random;
     random ones are SHA-2 digests written in base 64, hexadecimal and capitals.
     """
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, df.count()))
     body = whole_text(text)
     chosen = df.where(F.pmod(F.xxhash64(body), F.lit(1_000_000)) < int(share * 1_000_000))
-    ordinary = chosen.select(F.explode(F.regexp_extract_all(body, F.lit(r"([A-Za-z0-9+/_=-]{4,})"), F.lit(1)))
-                             .alias("token"), F.lit(False).alias("is_random"))
+    ordinary = chosen.select(F.explode(F.array(body, F.upper(body))).alias("body")).select(
+        F.explode(F.regexp_extract_all("body", F.lit(r"([A-Za-z0-9+/_=-]{4,})"), F.lit(1))).alias("token"),
+        F.lit(False).alias("is_random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     made = df.sparkSession.range(0, SAMPLE_RANDOM, numPartitions=2).select(F.explode(F.array(
         F.substring(F.base64(F.unhex(digest)), 1, 40), F.substring(digest, 1, 32),
@@ -91,7 +93,9 @@ def train_markov_ratio(samples: DataFrame) -> list[float]:
         totals = [sum(cells[i * size:(i + 1) * size]) for i in range(size)]
         log[label] = [math.log((n + FALLBACK * common[i % size] / sum(common)) / (totals[i // size] + FALLBACK))
                       for i, n in enumerate(cells)]
-    return [round(a - b, 4) for a, b in zip(log[True], log[False], strict=True)]
+    ratios = [round(a - b, 4) for a, b in zip(log[True], log[False], strict=True)]
+    # A repeated character, as in a ruled line, is never a sign of a random string.
+    return [min(0.0, r) if i // size == i % size else r for i, r in enumerate(ratios)]
 
 
 def _ratio(token: Column, model: list[float]) -> Column:
@@ -118,13 +122,12 @@ def find_secrets(df: DataFrame, model: list[float], text: str = "text") -> DataF
                            lambda s, i: F.length(F.get("_values", i)) >= MIN_ASSIGNED)
     df = df.withColumn("_base", F.array_sort(F.concat(
         long_enough, _spans(body, ACCESS, F.col("_access"), 1), _spans(body, HEX, F.col("_hex"), 2))))
-    mixed = F.exists("_run", lambda t: t.rlike("[0-9]") & t.rlike("[A-Za-z]"))
-    df = df.withColumn("_runs", F.when(mixed, _spans(body, CANDIDATE, F.col("_run"), 3)))
+    df = df.withColumn("_likely", F.transform("_run", lambda t: _ratio(t, model) >= MIN_RATIO))
+    df = df.withColumn("_runs", F.when(F.exists("_likely", lambda hit: hit), _spans(body, CANDIDATE, F.col("_run"), 3)))
 
     def is_secret(span: Column, i: Column) -> Column:
-        token = F.get("_run", i)
         free = ~F.exists("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return token.rlike("[0-9]") & token.rlike("[A-Za-z]") & free & (_ratio(token, model) >= MIN_RATIO)
+        return F.get("_likely", i) & free
 
     more = F.coalesce(F.filter("_runs", is_secret), F.array().cast(SPAN))
     df = df.withColumn("_all", F.array_sort(F.concat("_base", more)))
