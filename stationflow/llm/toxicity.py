@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+import sys
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -73,6 +76,17 @@ def learn_lexicon(texts: DataFrame) -> frozenset[str]:
     return frozenset(row["start"] for row in best.select("start").collect())
 
 
+@cache
+def character_classes() -> np.ndarray:
+    """One class per code point: 1 capital, 2 digit, 3 emphasis, 4 other punctuation, 0 all else, with accents and vowel signs."""
+    classes = np.zeros(sys.maxunicode + 1, np.uint8)
+    for code in range(len(classes)):
+        char = chr(code)
+        classes[code] = (1 if char.isupper() else 2 if char.isdigit() else 3 if char in "!?\uff01\uff1f\u061f" else
+                         4 if not char.isalnum() and not char.isspace() and unicodedata.category(char)[0] != "M" else 0)
+    return classes
+
+
 def disguised_words(low: str) -> list[str]:
     """Words of a lower-case text in which symbols replace letters. Closing exclamation marks and stars around a word don't count."""
     found = (word.lstrip("*").rstrip("!*") for word in re.findall(DISGUISED, low))
@@ -81,12 +95,7 @@ def disguised_words(low: str) -> list[str]:
 
 def feature_column(text: Column, lexicon: frozenset[str]) -> Column:
     """Dense features of a whole text as an array of doubles; zeros for an empty one."""
-    # One class per character of the first 256: capital, digit, emphasis, other punctuation.
-    classes = np.zeros(256, np.uint8)
-    for code in range(256):
-        char = chr(code)
-        classes[code] = (1 if char.isupper() else 2 if char.isdigit() else 3 if char in "!?" else
-                         4 if not char.isalnum() and not char.isspace() else 0)
+    classes = character_classes()
     find_words = re.compile(LETTERS).findall
     entries, lengths, near, second_person, plain = lexicon | INSULTS, PREFIXES, NEAR, SECOND_PERSON, PLAIN
     plain_entries = {entry.translate(plain) for entry in entries}
@@ -111,7 +120,7 @@ def feature_column(text: Column, lexicon: frozenset[str]) -> Column:
             hits = [i for i, word in enumerate(found) if is_hit(word)]
             addressed = sum(not second_person.isdisjoint(found[max(0, i - near):i + near + 1]) for i in hits)
             disguised = disguised_words(low)
-            kinds = np.bincount(classes[np.frombuffer(body.encode("latin-1", "replace"), np.uint8)], minlength=5)
+            kinds = np.bincount(classes[np.frombuffer(body.encode("utf-32-le", "replace"), np.uint32)], minlength=5)
             n, chars = max(1, len(found)), max(1, len(body))
             return [len(hits) / n, math.log1p(len(hits)), math.log1p(len({found[i] for i in hits})), addressed / n,
                     math.log1p(sum(begins(w.translate(plain), plain_entries) for w in disguised)), len(disguised) / n,
