@@ -32,7 +32,11 @@ from stationflow.llm.text import whole_text
 SAMPLE_PER_CLASS = 8_000
 MAX_LEXICON = 5_000
 PREFIXES = (4, 5, 6, 7)
-INSULTS = frozenset("idiot moron loser stupid scum trash pathetic worthless disgusting imbecile".split())
+#: Common insults in English, German, French and Spanish.
+INSULTS = frozenset("idiot moron stupid imbecile cretin dumbass asshole bastard scumbag bitch "
+                    "trottel dummkopf arschloch schwachkopf hurensohn "
+                    "connard connasse abruti crétin salope enculé imbécile "
+                    "idiota estúpido estúpida imbécil gilipollas cabrón pendejo".split())
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta vous votre "
                           "tú ti tus usted ustedes vosotros".split())
 NEAR = 4
