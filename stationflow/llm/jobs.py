@@ -1,8 +1,8 @@
 """One entry point per corpus job: ``name(spark, data_dir) -> DataFrame``.
 
 A data folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``labels.parquet`` (doc_id, quality, toxic) and ``pages.parquet`` (page_id, url,
-html). Each job runs its operator over the whole table and adds short digests of
+``labels.parquet`` (doc_id, quality, toxic), ``benchmark.parquet`` (item_id, text)
+and ``pages.parquet`` (page_id, url, html). Each job runs its operator over the whole table and adds short digests of
 what it found, so that two runs can be compared without moving texts.
 """
 
@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import attention_lm, mixing, packing, secret_scan, simhash, toxicity, url_filter, weak_supervision
+from stationflow.llm import (attention_lm, collocations, decontamination, infilling, mixing, packing, secret_scan, simhash,
+                             toxicity, url_filter, weak_supervision)
 
 #: The house rules on sites: which to take or leave whatever the classifier says.
 SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -93,3 +94,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     judged = url_filter.judge_urls(pages, SITE_RULES, url_filter.fit_url_classifier(spark))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and reordered for fill-in-the-middle training, with digests of the result and its undoing."""
+    return infilling.infill_digests(_table(spark, data_dir, "documents"))
+
+
+def phrase_ranking(spark: SparkSession, data_dir: str, top: int = 2000) -> DataFrame:
+    """The strongest phrases of each language, with the counts behind their scores."""
+    ranked = collocations.strongest(collocations.mine_phrases(_table(spark, data_dir, "documents")), top)
+    return ranked.select(F.col("grp").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, how many words of them, and a digest of the items."""
+    found = decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), ["doc_id"])
+    n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
