@@ -81,12 +81,12 @@ def duplicate_message_report(records: DataFrame) -> DataFrame:
     fields as parsed (counts as integers whether sent as numbers or text,
     an empty last_reported equal to a null one).
     """
-    from stationflow.sources.messages import MESSAGE_READ_SCHEMA, integer_text, parse_timestamp_text
+    from stationflow.sources.messages import MESSAGE_READ_SCHEMA, integer_text, is_json_object, parse_timestamp_text
     from stationflow.schemas import COUNT_COLUMNS, FLAG_COLUMNS
     recs = distinct_records(records)
     text = F.col("value").cast("string")
     m = F.from_json(text, MESSAGE_READ_SCHEMA)
-    parsed = recs.select("timestamp", F.json_object_keys(text).isNotNull().alias("_obj"), m.alias("m"))
+    parsed = recs.select("timestamp", is_json_object(text).alias("_obj"), m.alias("m"))
     lr = F.col("m.last_reported")
     version = F.struct(
         F.col("m.station_name").alias("station_name"),
@@ -94,7 +94,7 @@ def duplicate_message_report(records: DataFrame) -> DataFrame:
         *[F.col(f"m.{c}").alias(c) for c in FLAG_COLUMNS],
         F.col("m.latitude").alias("latitude"), F.col("m.longitude").alias("longitude"),
         F.when(lr != "", lr).alias("last_reported"))
-    keyed = (parsed.filter(F.coalesce(F.col("_obj"), F.lit(False)))
+    keyed = (parsed.filter("_obj")
              .select(F.col("m.station_code").alias("station_code"),
                      parse_timestamp_text(F.col("m.collected_at")).alias("collected_at"),
                      "timestamp", version.alias("version"))

@@ -6,8 +6,7 @@ declared schema: counts, times and texts are read as text (a JSON number
 arrives as its literal, so both 7 and "7" read as 7, while "n/a", 7.5 or
 true are reported as bad counts instead of being silently turned into null
 or 1); flags are read as JSON booleans, and anything else in a flag field is
-null. ``json_object_keys`` tells a JSON object from invalid text or other
-JSON values.
+null. Values that are not one whole JSON object are told apart first.
 
 Every record gets the list of rules it breaks (``reasons``). The loader
 quarantines records with reasons and never stops on bad input.
@@ -51,9 +50,10 @@ def integer_text(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is valid UTF-8 and one JSON object with nothing after it."""
+    # Text after the object either adds elements to an array around it or closes the array early, which the 0 shows.
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone & text.rlike(r"\}\s*\z"),
-                      F.lit(False))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{") & alone & followed, F.lit(False))
 
 
 def decode_values(records: DataFrame, value: str = "value") -> DataFrame:

@@ -11,6 +11,7 @@ from stationflow.operators import loader
 from stationflow.plans import ingest as ingest_plan
 from stationflow.plans.warehouse import Warehouse
 from stationflow.session import new_run_folder
+from stationflow.sources.messages import is_json_object
 from stationflow.sources.tables import read_messages
 from tests import bruteforce
 
@@ -228,3 +229,13 @@ def test_values_that_are_not_one_json_object_are_refused(spark):
     assert [ok for _, ok in sorted(rows.collect())] == [True, True] + [False] * 9
     counts = spark.createDataFrame([("5",), ("5\n",)], "t string").select(F.col("t").rlike(INTEGER_TEXT)).collect()
     assert [r[0] for r in counts] == [True, False]
+
+
+def test_only_whole_json_objects_are_messages(spark):
+    whole = '{"station_code": "1", "x": [1, {"y": "]}"}]}'
+    good = [whole, f"  {whole}\n", "{}"]
+    bad = [whole + "]}", whole + "]" + whole, whole + "," + whole, whole + ",0]{}", whole + whole, whole + "]", whole[:-1], f"[{whole}]",
+           "7", "null", "", None, whole + "x", "{,}"]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json_object(F.col("t")).alias("ok"))
+    assert {r.t for r in df.where("ok").collect()} == set(good)
+    assert df.where("ok is null").isEmpty()
