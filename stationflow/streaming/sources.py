@@ -26,13 +26,15 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load()
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob.
 
     The file source lists a directory or a glob; a one-file table is
     turned into a glob that matches exactly that file.
     """
-    if os.path.isfile(path):
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(file) and store.getFileStatus(file).isFile():
         folder, name = os.path.split(path)
         return os.path.join(folder, f"[{name[0]}]{name[1:]}")
     return path
@@ -43,7 +45,7 @@ def landed_records(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def landed_snapshots(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,4 +53,4 @@ def landed_snapshots(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))

@@ -58,6 +58,38 @@ def test_ingest_stream_equals_batch_with_restart(spark, sf_dir):
         assert totals[c] == want[c]
 
 
+def test_stream_takes_records_in_topic_order_whatever_the_files(spark, odd_dir):
+    msgs = read_messages(spark, odd_dir)
+    root = new_run_folder(spark, "disorder")
+    middle = msgs.agg(F.median("offset")).first()[0]
+    # The later offsets land first.
+    for part in (msgs.where(F.col("offset") > middle), msgs.where(F.col("offset") <= middle)):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(root, "landing"))
+    seed = os.path.join(odd_dir, "station_snapshots.parquet")
+    wh = Warehouse(spark, os.path.join(root, "wh"), seed_history=seed)
+    landed = sources.landed_records(spark, os.path.join(root, "landing"))
+    bound = msgs.count() // 4
+    ingest_stream.start_ingest_stream(wh, landed, os.path.join(root, "ck"), max_records=bound).awaitTermination()
+    batch = Warehouse(spark, new_run_folder(spark, "batch"), seed_history=seed)
+    ingest_plan.ingest(batch, msgs)
+    cols = [c for c in batch.own_history().columns if c not in ("inserted_at", "load_id")]
+    assert _rows(wh.own_history(), cols) == _rows(batch.own_history(), cols)
+    received = [r.received for r in wh.table("runs").collect()]
+    assert len(received) > 3 and max(received) <= bound
+    assert not os.listdir(os.path.join(root, "wh", "_scratch"))
+
+
+def test_slices_are_ordered_bounded_and_complete(spark):
+    rows = [("t", p, o) for p in (0, 1, 2) for o in range(0, 1000, 1 + 6 * p)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    slices = ingest_stream.plan_slices(records, 100)
+    seen = [[r for r in rows if first <= r[1:] <= last] for first, last in slices]
+    assert sum(seen, []) == rows and max(map(len, seen)) <= 100
+    for (first, last), want in zip(slices[::5], seen[::5], strict=True):
+        assert sorted(map(tuple, records.where(ingest_stream.within(first, last)).collect())) == want
+    assert ingest_stream.plan_slices(records.limit(0), 100) == []
+
+
 def test_snapshot_monitors_equal_batch_answers(spark, sf_dir):
     snaps = read_snapshots(spark, sf_dir)
     root = new_run_folder(spark, "monitors")
