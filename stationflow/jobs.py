@@ -17,28 +17,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.timecols import ts_lit
 from stationflow.operators import (
-    approx, clustering, forecasting, geo, indicators, loader, profiles, quality, ranking, rollups,
+    approx, audit, clustering, forecasting, geo, indicators, loader, profiles, quality, ranking, rollups,
     sequences, topic,
 )
 from stationflow.operators.loader import rejected
 from stationflow.operators.ranking import RANKING_COLUMNS
 from stationflow.operators.rollups import DAILY_COLUMNS, HOURLY_COLUMNS
-from stationflow.plans import cycle
+from stationflow.plans import cycle, reporting
 from stationflow.plans.ingest import (
     QUARANTINE_COLUMNS, RECORD_COORDS, decode_records, ingest, ingest_pages, inserted_by, load_records,
     records_after_offsets,
 )
 from stationflow.plans.maintenance import replay_messages, rewrite_history, unify_status_in_place
-from stationflow.plans.refresh import append_ranking, mark_history_pending, refresh_rollups, write_ranking_history
+from stationflow.plans.refresh import (
+    append_ranking, mark_history_pending, ranking_run, refresh_rollups, write_ranking_history,
+)
 from stationflow.plans.refresh import refresh_cycle as run_refresh_cycle
 from stationflow.plans.warehouse import Warehouse
 from stationflow.schemas import LATEST_COLUMNS, SNAPSHOT_COLUMNS
 from stationflow.session import ensure_utc, new_run_folder, shared_root
 from stationflow.sources.pages import MESSAGE_COLUMNS
 from stationflow.sources.pages import collect_station_pages as collect_pages
-from stationflow.sources.sinks import publish_to_files
+from stationflow.sources.sinks import append_to_topic, landed_topic, publish_to_files
 from stationflow.sources.tables import (
     MESSAGES, SNAPSHOTS, read_messages, read_offsets, read_pages, read_snapshots, table_path,
 )
@@ -82,7 +83,7 @@ def compute_station_ranking(spark: SparkSession, data_dir: str, as_of=AS_OF,
     table = wh.table("ranking")
     if table is None:
         return ranking.station_ranking(wh.history().limit(0), as_of)
-    return table.filter(F.col("computed_at") == ts_lit(as_of)).select(*RANKING_COLUMNS)
+    return ranking_run(table, as_of).select(*RANKING_COLUMNS)
 
 
 def top_saturated_stations(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int = 10) -> DataFrame:
@@ -445,6 +446,31 @@ def collect_station_pages(spark: SparkSession, data_dir: str,
     return messages.select(*MESSAGE_COLUMNS)
 
 
+def publish_pages_to_topic(spark: SparkSession, data_dir: str, partitions: int = 1, topic_name: str = "station-availability",
+                           topic_folder: str | None = None) -> DataFrame:
+    """Append the messages of all landed pages to the lasting topic; returns the new records as read back from it.
+
+    The topic holds the landed records of the data folder and whatever earlier
+    runs appended to `topic_folder`. With a broker, ``publish_to_kafka`` does the
+    same, acknowledged by all replicas, and the broker gives the offsets.
+    """
+    ensure_utc(spark)
+    folder = topic_folder or new_run_folder(spark, "topic")
+    messages = collect_pages(read_pages(spark, data_dir), keep_position=True)
+    held = read_messages(spark, data_dir).select("topic", "partition", "offset")
+    earlier = landed_topic(spark, folder)
+    if earlier is not None:
+        held = held.unionByName(earlier.select("topic", "partition", "offset"))
+    return append_to_topic(messages, folder, topic_name, ["collected_at", "page_id", "pos"], held, partitions)
+
+
+def audit_topic_against_history(spark: SparkSession, data_dir: str, group_id: str = "dag-ingest") -> DataFrame:
+    """Records a consumer group has read past that the history lacks, or holds with other values."""
+    ensure_utc(spark)
+    read = audit.committed_records(read_messages(spark, data_dir), read_offsets(spark, data_dir), group_id)
+    return audit.compare_with_history(decode_records(read), read_snapshots(spark, data_dir))
+
+
 def load_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed pages straight into a warehouse seeded with the history; returns appended rows."""
     wh = _warehouse(spark, data_dir, "pages")
@@ -513,6 +539,18 @@ def run_load_cycle(spark: SparkSession, data_dir: str, as_of=None, group_id: str
                                                       group_id), as_of)
 
 
+def indicator_report(spark: SparkSession, data_dir: str, as_of=None, group_id: str = "dag-ingest",
+                     warehouse: str | None = None) -> DataFrame:
+    """All eight indicators as (indicator, item, station_name, measure, value) rows, read from the stored tables of a cycle.
+
+    Runs the scheduled cycle first, so the tables are up to date at `as_of`.
+    """
+    wh = _warehouse(spark, data_dir, "report", warehouse)
+    unread = records_after_offsets(read_messages(spark, data_dir), read_offsets(spark, data_dir), group_id)
+    cycle.load_cycle(wh, unread, as_of)
+    return reporting.indicator_report(wh, as_of or cycle.newest_collection(wh) or cycle.EPOCH)
+
+
 def ranking_backfill(spark: SparkSession, data_dir: str, day_start=DAY_START, count: int = 288) -> DataFrame:
     """Ranking history as if a run had been computed every 5 minutes over one day."""
     wh = _warehouse(spark, data_dir, "backfill")
@@ -570,30 +608,30 @@ def _stream_run(spark: SparkSession, data_dir: str, name: str):
     return Warehouse(spark, root), root + "/_checkpoint"
 
 
-def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _load_stream(spark: SparkSession, data_dir: str, name: str, max_records: int) -> Warehouse:
+    ensure_utc(spark)
+    root = new_run_folder(spark, name)
+    wh = Warehouse(spark, root, seed_history=table_path(data_dir, SNAPSHOTS))
+    stream = stream_sources.landed_records(spark, table_path(data_dir, MESSAGES))
+    ingest_stream.start_ingest_stream(wh, stream, root + "/_checkpoint", max_records=max_records).awaitTermination()
+    return wh
+
+
+def ingest_topic_stream(spark: SparkSession, data_dir: str, max_records: int = ingest_stream.MAX_RECORDS) -> DataFrame:
     """Run the load as a stream over the landed topic; returns the rows it appended.
 
     The history starts from the stored snapshot table; the stream drains
-    what is available and stops (availableNow), resuming from its checkpoint
-    when started again.
+    what is available, at most `max_records` at a time and in the order of
+    the topic, and stops, resuming from its checkpoint when started again.
     """
-    ensure_utc(spark)
-    root = new_run_folder(spark, "ingest-stream")
-    wh = Warehouse(spark, root, seed_history=table_path(data_dir, SNAPSHOTS))
-    stream = stream_sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
-    ingest_stream.start_ingest_stream(wh, stream, root + "/_checkpoint").awaitTermination()
+    wh = _load_stream(spark, data_dir, "ingest-stream", max_records)
     stored = wh.own_history()
     return (wh.history().limit(0) if stored is None else stored).select(*SNAPSHOT_COLUMNS)
 
 
-def ingest_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_counts_stream(spark: SparkSession, data_dir: str, max_records: int = ingest_stream.MAX_RECORDS) -> DataFrame:
     """Totals of received, inserted, duplicate and rejected records of the streamed load."""
-    ensure_utc(spark)
-    root = new_run_folder(spark, "counts-stream")
-    wh = Warehouse(spark, root, seed_history=table_path(data_dir, SNAPSHOTS))
-    stream = stream_sources.landed_records(spark, table_path(data_dir, MESSAGES), max_files_per_trigger=1)
-    ingest_stream.start_ingest_stream(wh, stream, root + "/_checkpoint").awaitTermination()
-    return ingest_stream.stream_totals(wh)
+    return ingest_stream.stream_totals(_load_stream(spark, data_dir, "counts-stream", max_records))
 
 
 def _snapshot_stream(spark: SparkSession, data_dir: str):

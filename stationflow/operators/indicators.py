@@ -72,8 +72,13 @@ def network_overview(snapshots: DataFrame, as_of, freshness: dt.timedelta = dt.t
     reaches the scan. Empty input still yields one row with zero counts.
     """
     recent = snapshots.filter(F.col("collected_at") >= _since(as_of, freshness))
-    latest = newest_per_key(recent, ["station_code"], [F.col("collected_at")], _STATE_COLUMNS)
-    return finish_overview(latest.agg(*overview_measures()))
+    return state_overview(newest_per_key(recent, ["station_code"], [F.col("collected_at")], _STATE_COLUMNS), as_of, freshness)
+
+
+def state_overview(latest: DataFrame, as_of, freshness: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """The overview from the latest state: one row per station, of which those fresh enough count."""
+    fresh = latest.filter(F.col("collected_at") >= _since(as_of, freshness))
+    return finish_overview(fresh.agg(*overview_measures()))
 
 
 def stale_stations(snapshots: DataFrame, as_of, threshold: dt.timedelta = dt.timedelta(minutes=10)
@@ -131,10 +136,13 @@ def _occ_pct_1dp():
 def hourly_network_profile(snapshots: DataFrame, as_of,
                            window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Network curve per hour bucket starting within the window (partial first hour dropped)."""
-    start = _since(as_of, window)
-    hourly = hourly_station_stats(snapshots.filter(F.col("collected_at") >= start))
-    hourly = hourly.filter(F.col("hour_bucket") >= start)
-    return (_network_means(hourly, ["hour_bucket"])
+    return network_profile(hourly_station_stats(snapshots.filter(F.col("collected_at") >= _since(as_of, window))), as_of, window)
+
+
+def network_profile(hourly: DataFrame, as_of, window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """The network curve from the hourly rollup."""
+    recent = hourly.filter(F.col("hour_bucket") >= _since(as_of, window))
+    return (_network_means(recent, ["hour_bucket"])
             .select("hour_bucket", F.hour("hour_bucket").alias("hour_of_day"),
                     _avg_bikes_1dp(), _occ_pct_1dp(),
                     "saturated_count", "empty_count", "station_count")
@@ -178,10 +186,17 @@ def problem_stations(snapshots: DataFrame, as_of, n: int = 20,
 
 def daily_network_trend(snapshots: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Per day from UTC midnight `days` days before as_of's date (so up to days + 1 rows)."""
-    start = F.to_timestamp(F.date_sub(F.to_date(ts_lit(as_of)), days))
-    daily = daily_station_stats(snapshots.filter(F.col("collected_at") >= start))
-    daily = daily.filter(F.col("day_bucket") >= start)
-    return (_network_means(daily, ["day_bucket"])
+    return network_trend(daily_station_stats(snapshots.filter(F.col("collected_at") >= _midnight(as_of, days))), as_of, days)
+
+
+def _midnight(as_of, days: int):
+    return F.to_timestamp(F.date_sub(F.to_date(ts_lit(as_of)), days))
+
+
+def network_trend(daily: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """The day-by-day trend from the daily rollup."""
+    recent = daily.filter(F.col("day_bucket") >= _midnight(as_of, days))
+    return (_network_means(recent, ["day_bucket"])
             .select("day_bucket", _avg_bikes_1dp(), _occ_pct_1dp(),
                     "saturated_count", "empty_count", "station_count")
             .orderBy("day_bucket"))
@@ -190,9 +205,12 @@ def daily_network_trend(snapshots: DataFrame, as_of, days: int = 7) -> DataFrame
 def weekly_heatmap(snapshots: DataFrame, as_of, window: dt.timedelta = dt.timedelta(days=30)
                    ) -> DataFrame:
     """Weekday x hour means of the hourly rollup over the window; no gap filling."""
-    start = _since(as_of, window)
-    hourly = hourly_station_stats(snapshots.filter(F.col("collected_at") >= start))
-    hourly = (hourly.filter(F.col("hour_bucket") >= start)
+    return occupancy_heatmap(hourly_station_stats(snapshots.filter(F.col("collected_at") >= _since(as_of, window))), as_of, window)
+
+
+def occupancy_heatmap(hourly: DataFrame, as_of, window: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """The weekday x hour heatmap from the hourly rollup."""
+    hourly = (hourly.filter(F.col("hour_bucket") >= _since(as_of, window))
               .withColumn("day_of_week", day_of_week_sunday0(F.col("hour_bucket")))
               .withColumn("hour_of_day", F.hour("hour_bucket"))
               .withColumn("day_name", padded_day_name(F.col("hour_bucket"))))

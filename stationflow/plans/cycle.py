@@ -12,10 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.timecols import ts_lit
 from stationflow.operators.loader import latest_from_history
 from stationflow.plans.ingest import ingest, unread
-from stationflow.plans.refresh import mark_history_pending, refresh_cycle
+from stationflow.plans.refresh import mark_history_pending, ranking_run, refresh_cycle
 from stationflow.plans.warehouse import Warehouse
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -46,7 +45,7 @@ def load_cycle(warehouse: Warehouse, records: DataFrame, as_of=None) -> DataFram
     run = warehouse.table("ranking")
     sizes = {"history_rows": warehouse.history(), "latest_stations": warehouse.latest(),
              "hourly_rows": warehouse.table("hourly"), "daily_rows": warehouse.table("daily"),
-             "ranked_stations": None if run is None else run.where(F.col("computed_at") == ts_lit(as_of))}
+             "ranked_stations": None if run is None else ranking_run(run, as_of)}
     measures |= {name: 0 if table is None else table.count() for name, table in sizes.items()} | checks
     rows = F.array(*(F.struct(F.lit(name).alias("measure"), F.lit(int(value)).cast("long").alias("value"))
                      for name, value in measures.items()))

@@ -84,18 +84,33 @@ def append_ranking(warehouse: Warehouse, as_of) -> bool:
     """Append the ranking run at as_of unless that run is already stored."""
     existing = warehouse.table("ranking")
     stamp = as_utc(as_of)
-    if existing is not None and existing.filter(F.col("computed_at") == ts_lit(stamp)).limit(1).count() > 0:
+    if existing is not None and not ranking_run(existing, stamp).isEmpty():
         return False
     run = ranking.station_ranking(warehouse.history(since=stamp - dt.timedelta(hours=24)), stamp)
-    warehouse.append("ranking", run.withColumn("run_date", F.to_date("computed_at")),
-                     keys=["computed_at", "station_code"], partition_by=["run_date"])
+    # One write holds the whole run, so there is never a part of it to add to.
+    warehouse.append("ranking", run.withColumn("run_date", F.to_date("computed_at")), partition_by=["run_date"])
     return True
 
 
+def ranking_run(runs: DataFrame, computed_at) -> DataFrame:
+    """One stored ranking run, read from the partition of its date."""
+    stamp = ts_lit(computed_at)
+    return runs.filter((F.col("run_date") == F.to_date(stamp)) & (F.col("computed_at") == stamp))
+
+
+def newest_ranking(warehouse: Warehouse) -> DataFrame | None:
+    """The newest stored ranking run, found from the partition names and then within the last date."""
+    runs = warehouse.table("ranking")
+    if runs is None:
+        return None
+    last = runs.filter(F.col("run_date") == runs.agg(F.max("run_date")).first()[0])
+    return last.join(last.agg(F.max("computed_at").alias("computed_at")), "computed_at")
+
+
 def write_ranking_history(warehouse: Warehouse, runs: DataFrame) -> None:
     """Store many runs (a backfill), replacing the run dates they cover."""
-    warehouse.overwrite_partitions("ranking", runs.withColumn("run_date", F.to_date("computed_at")),
-                                   ["run_date"])
+    warehouse.overwrite_partitions("ranking", runs.withColumn("run_date", F.to_date("computed_at")), ["run_date"],
+                                   spread=["computed_at"])
 
 
 def refresh_cycle(warehouse: Warehouse, as_of) -> DataFrame:

@@ -4,9 +4,10 @@ Tables (each a sub-folder of `root`):
 
 * ``history``     -- snapshots, partitioned by ``collected_date``; append-only.
   An optional seed (an existing snapshot table) is read as part of it.
-* ``latest``      -- latest state per station, one complete version per load
-  in ``version=<n>`` partitions; readers take the newest version, so a
-  load never rewrites what a reader is scanning.
+* ``latest``      -- latest state per station, the last few complete versions
+  in ``slot=<n>`` partitions. A load replaces the oldest version and readers
+  take the newest, so nothing is rewritten under a reader and a read costs
+  the same after any number of loads.
 * ``quarantine``  -- rejected records with their reasons.
 * ``runs``        -- one row of counts per load.
 * ``positions``   -- topic, partition and offset of each record read, written only after
@@ -25,6 +26,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +49,10 @@ def instant(value) -> Column:
     return ts_lit(value)
 
 
+#: Versions of the latest state kept for readers that began before a newer one was stored.
+LATEST_SLOTS = 3
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_history: str | None = None):
         self.spark = spark
@@ -125,9 +133,21 @@ class Warehouse:
         newest = stored.agg(F.max("version")).first()[0] if stored is not None else None
         version = 0 if newest is None else newest + 1
         # repartition, not coalesce: the merge above runs in parallel and only the write is one task.
-        (state.withColumn("version", F.lit(version).cast("long")).repartition(1)
+        (state.withColumns({"version": F.lit(version).cast("long"), "slot": F.lit(version % LATEST_SLOTS)}).repartition(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path("latest")))
+         .partitionBy("slot").parquet(self.path("latest")))
+
+    # -- intermediate tables -------------------------------------------------------------
+    @contextmanager
+    def scratch(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows as a stored table of their own, which is removed again at the end."""
+        path = self.path(f"_scratch/{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        try:
+            yield self.spark.read.schema(rows.schema).parquet(path)
+        finally:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     # -- small tables ---------------------------------------------------------------------
     def table(self, name: str) -> DataFrame | None:
@@ -144,7 +164,8 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def overwrite_partitions(self, name: str, rows: DataFrame, partition_by: list[str]) -> None:
-        (rows.repartition(*partition_by).write.mode("overwrite")
+    def overwrite_partitions(self, name: str, rows: DataFrame, partition_by: list[str], spread: list[str] | None = None) -> None:
+        """Replace the partitions that `rows` has; `spread` names further columns by which a partition is written in parallel."""
+        (rows.repartition(*partition_by, *(spread or [])).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
