@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from pyspark import RDD
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 #: Where the part after each mark stands in the document.
@@ -26,6 +27,8 @@ ORDER = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}
 PIECE_UNITS = 8192
 PLAIN_FROM = 90
 SUFFIX_FIRST_BELOW = 20
+#: Bytes of text that a task sorts at a time.
+PARTITION_BYTES = 32 << 20
 #: Place of the record that describes a document, before all its pieces.
 HEAD = -1
 
@@ -85,7 +88,8 @@ def sorted_pieces(df: DataFrame, text: str, key: str, seed: int) -> RDD:
                 yield (number, place), piece
 
     rows = df.select(key, text).rdd
-    partitions = max(rows.getNumPartitions(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    partitions = max(rows.getNumPartitions(), size // PARTITION_BYTES + 1)
     return rows.mapPartitionsWithIndex(cut).repartitionAndSortWithinPartitions(partitions, _document)
 
 
