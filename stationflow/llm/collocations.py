@@ -31,6 +31,8 @@ PIECE_ENDS = ".,;:!?\x0b\x0c\r"
 UNKNOWN = "und"
 #: Scores are whole numbers of this fraction.
 SCALE = 1_000_000
+#: Phrases sent to all executors at once; any more are joined by a shuffle, but never the commonest.
+COMMON = 1_000_000
 
 
 @contextmanager
@@ -45,12 +47,38 @@ def joins_in_place(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def store_relation(rows: DataFrame, buckets: int) -> str:
-    """Store occurrences (doc, place, id) in buckets of whole texts, sorted by place; returns the table's name."""
+@contextmanager
+def relations(spark: SparkSession) -> Iterator[str]:
+    """A database of its own in the shared folder, which goes with all its tables at the end."""
     name = f"occurrences_{uuid.uuid4().hex}"
-    (rows.select("doc", "place", "id").write.bucketBy(buckets, "doc").sortBy("doc", "place").format("parquet")
-     .option("path", new_run_folder(rows.sparkSession, name)).saveAsTable(name))
-    return name
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_run_folder(spark, name)}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def store_relation(rows: DataFrame, name: str, buckets: int) -> DataFrame:
+    """Store occurrences (doc, place, id) in buckets of whole texts, sorted by place."""
+    (rows.select("doc", "place", "id").repartition(buckets, "doc").write.bucketBy(buckets, "doc").sortBy("doc", "place")
+     .format("parquet").saveAsTable(name))
+    return rows.sparkSession.table(name)
+
+
+def of_frequent(occurrences: DataFrame, phrases: DataFrame, keys: list[str]) -> DataFrame:
+    """Only the occurrences of the given phrases (keys, n, id), with their numbers.
+
+    Of more than :data:`COMMON` phrases, those with more than a :data:`COMMON`-th of all
+    occurrences are sent around. There can't be more than so many of them, and no
+    phrase among the others is common enough to overload a task.
+    """
+    n_phrases, total = phrases.agg(F.count("*"), F.sum("n")).first()
+    if n_phrases <= COMMON:
+        return occurrences.join(F.broadcast(phrases.drop("n")), keys)
+    common = F.col("n") > total // COMMON
+    others = occurrences.join(F.broadcast(phrases.where(common).select(*keys)), keys, "left_anti")
+    return occurrences.join(F.broadcast(phrases.where(common).drop("n")), keys).unionByName(
+        others.join(phrases.where(~common).drop("n"), keys))
 
 
 def word_occurrences(texts: DataFrame) -> DataFrame:
@@ -83,20 +111,18 @@ def frequent_phrases(df: DataFrame, text: str, group: str, max_words: int, min_c
     counts = materialize(word_occurrences(texts).groupBy("grp", "phrase").agg(F.count("*").alias("n")), "word-counts")
     found = [numbered(counts.where(F.col("n") >= min_count))]
     words = word_occurrences(texts.repartition(buckets, "doc").sortWithinPartitions("doc"))
-    relation = store_relation(words.join(found[0].drop("n"), ["grp", "phrase"]), buckets)
-    for length in range(2, max_words + 1):
-        with joins_in_place(spark):
-            longer = neighbours(spark.table(relation))
+    with relations(spark) as database, joins_in_place(spark):
+        relation = store_relation(of_frequent(words, found[0], ["grp", "phrase"]), f"{database}.length_1", buckets)
+        for length in range(2, max_words + 1):
+            longer = neighbours(relation)
             pairs = numbered(longer.groupBy("first", "next").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
             if length < max_words:
-                kept = store_relation(longer.join(pairs.drop("n"), ["first", "next"]), buckets)
-                spark.sql(f"DROP TABLE {relation}")  # only the catalog's entry
-                relation = kept
-        start = found[-1].select(F.col("id").alias("first"), "grp", F.col("phrase").alias("start"))
-        end = found[-1].select(F.col("id").alias("next"), F.substring_index("phrase", " ", -1).alias("end"))
-        found.append(pairs.join(start, "first").join(end, "next").select(
-            "id", "grp", F.concat_ws(" ", "start", "end").alias("phrase"), "n"))
-    spark.sql(f"DROP TABLE {relation}")
+                relation = store_relation(of_frequent(longer, pairs, ["first", "next"]), f"{database}.length_{length}", buckets)
+                spark.sql(f"DROP TABLE {database}.length_{length - 1}")
+            start = found[-1].select(F.col("id").alias("first"), "grp", F.col("phrase").alias("start"))
+            end = found[-1].select(F.col("id").alias("next"), F.substring_index("phrase", " ", -1).alias("end"))
+            found.append(pairs.join(start, "first").join(end, "next").select(
+                "id", "grp", F.concat_ws(" ", "start", "end").alias("phrase"), "n"))
     return found, counts.groupBy("grp").agg(F.sum("n").alias("n"))
 
 

@@ -52,7 +52,9 @@ def all_phrases(rows, min_count=10):
     return found
 
 
-def test_phrases_equal_a_full_count(spark, rows, documents):
+@pytest.mark.parametrize("common", [1_000_000, 40])
+def test_phrases_equal_a_full_count(spark, rows, documents, common, monkeypatch):
+    monkeypatch.setattr(collocations, "COMMON", common)
     phrases = collocations.mine_phrases(documents)
     want = all_phrases([*rows, rows[0], (None, "the river of light", "en", "kept")])
     assert len(want) > 50
