@@ -9,6 +9,7 @@ Packing sees only lengths, in blocks of bounded size.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ END_ID = 0
 BLOCK = 50_000
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space so long that looking for the end of it would exhaust the split pattern. All but its last character is one token run.
+LONG_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}"
+
 
 def load_vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Byte strings and special tokens with their ids, from a byte-level BPE file of the ``tokenizers`` library."""
@@ -44,8 +48,21 @@ def make_encoder(vocabulary: tuple[dict[bytes, int], dict[str, int]]) -> Callabl
 
     ranks, special = vocabulary
     encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: (encoding.encode(text, allowed_special="all") if any(s in text for s in special)
-                         else encoding.encode_ordinary(text))
+    unsplit = tiktoken.Encoding("spaces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens=special)
+
+    def encode_part(text: str) -> list[int]:
+        return (encoding.encode(text, allowed_special="all") if any(s in text for s in special)
+                else encoding.encode_ordinary(text))
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in re.finditer(LONG_SPACE, text):
+            end = run.end() - (run.end() < len(text))
+            ids += encode_part(text[at:run.start()]) + unsplit.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + encode_part(text[at:]) if at else encode_part(text)
+
+    return encode
 
 
 def token_pieces(df: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text: str = "text",
