@@ -52,6 +52,19 @@ def _spans(text: Column, pattern: str, found: Column, rank: int) -> Column:
     return F.when(F.size(found) > 0, every).otherwise(F.array().cast(SPAN))
 
 
+def _without(text: Column, spans: str) -> Column:
+    """The text with blanks in place of the spans, which are sorted by start."""
+    begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def blank(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        covered = F.repeat(F.lit(" "), span["end"] - F.greatest(span["start"], done["at"]))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], gap, covered).alias("out"))
+
+    done = F.aggregate(spans, begun, blank)
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def sample_strings(df: DataFrame, text: str = "text") -> DataFrame:
     """Labelled training rows (token, is_random).
 
@@ -61,7 +74,7 @@ def sample_strings(df: DataFrame, text: str = "text") -> DataFrame:
     """
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, df.count()))
     body = whole_text(text)
-    chosen = df.where(F.pmod(F.xxhash64(body), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = df.where(F.shiftrightunsigned(F.xxhash64(body), 11) * F.lit(2.0**-53) < share)
     ordinary = chosen.select(F.explode(F.array(body, F.upper(body))).alias("body")).select(
         F.explode(F.regexp_extract_all("body", F.lit(r"([A-Za-z0-9+/_=-]{4,})"), F.lit(1))).alias("token"),
         F.lit(False).alias("is_random"))
@@ -109,12 +122,14 @@ def find_secrets(df: DataFrame, model: list[float], text: str = "text") -> DataF
     """Add ``secrets``: array of (kind, start, end), by start and then kind.
 
     Positions count code points from 0, ``end`` exclusive. Matches of one kind
-    don't overlap; those of two kinds may. A random-looking run is only listed
-    where no pattern has matched. Null and empty texts have no secrets.
+    don't overlap; those of two kinds may. Random-looking runs are looked for in
+    what the patterns leave of the text, so one right after a key is found too.
+    Null and empty texts have no secrets. A column named ``secrets`` is replaced.
     """
-    kept = df.drop("secrets").columns
-    body = whole_text(text)
-    plain = {"_access": ACCESS, "_hex": HEX, "_run": CANDIDATE}
+    kept = [c for c in df.columns if c != "secrets"]
+    df = df.select(F.struct(*kept).alias("_row"), whole_text(text).alias("_text"))
+    body = F.col("_text")
+    plain = {"_access": ACCESS, "_hex": HEX}
     found = {name: F.regexp_extract_all(body, F.lit(f"({p})"), F.lit(1)) for name, p in plain.items()}
     df = df.withColumns(found | {"_assign": F.regexp_extract_all(body, F.lit(ASSIGN), F.lit(0))})
     df = df.withColumn("_values", F.when(F.size("_assign") > 0, F.regexp_extract_all(body, F.lit(ASSIGN), F.lit(1))))
@@ -122,17 +137,14 @@ def find_secrets(df: DataFrame, model: list[float], text: str = "text") -> DataF
                            lambda s, i: F.length(F.get("_values", i)) >= MIN_ASSIGNED)
     df = df.withColumn("_base", F.array_sort(F.concat(
         long_enough, _spans(body, ACCESS, F.col("_access"), 1), _spans(body, HEX, F.col("_hex"), 2))))
+    df = df.withColumn("_free", _without(body, "_base"))
+    df = df.withColumn("_run", F.regexp_extract_all("_free", F.lit(f"({CANDIDATE})"), F.lit(1)))
     df = df.withColumn("_likely", F.transform("_run", lambda t: _ratio(t, model) >= MIN_RATIO))
-    df = df.withColumn("_runs", F.when(F.exists("_likely", lambda hit: hit), _spans(body, CANDIDATE, F.col("_run"), 3)))
-
-    def is_secret(span: Column, i: Column) -> Column:
-        free = ~F.exists("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return F.get("_likely", i) & free
-
-    more = F.coalesce(F.filter("_runs", is_secret), F.array().cast(SPAN))
+    df = df.withColumn("_runs", F.when(F.exists("_likely", lambda hit: hit), _spans(F.col("_free"), CANDIDATE, F.col("_run"), 3)))
+    more = F.coalesce(F.filter("_runs", lambda _, i: F.get("_likely", i)), F.array().cast(SPAN))
     df = df.withColumn("_all", F.array_sort(F.concat("_base", more)))
     names = F.array(*map(F.lit, KINDS))
-    return df.select(*kept, F.transform("_all", lambda s: F.struct(
+    return df.select("_row.*", F.transform("_all", lambda s: F.struct(
         F.get(names, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("secrets"))
 
 
