@@ -1,15 +1,15 @@
 """Near-duplicates by SimHash: 64-bit fingerprints that differ in few bits.
 
-Distinct fingerprints are grouped into tiles by the population counts of their
-segments. Two fingerprints within the radius have counts that differ by no more
-than the radius in total, so only such tiles are compared; the comparison of two
-tiles is exact, by exclusive-or and bit count of whole arrays.
+Distinct fingerprints are grouped into tiles that agree in a block of bits and in
+their population count. Of three blocks, two bits can change only two, so every
+pair of near fingerprints meets in some block; and their counts differ by no more
+than the radius, so other tiles of a block are skipped. The comparison of two tiles
+is exact, by exclusive-or and bit count of whole arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -24,8 +24,6 @@ from stationflow.llm.text import ascii_lower, whole_text, words
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 TILE = 1024
-#: From this many distinct fingerprints on, tiles are cut by eight counts instead of four. Results are the same.
-FINE_TILES_FROM = 50_000_000
 
 
 def shingle_hashes(text: str, size: int = SHINGLE_WORDS) -> Column:
@@ -57,21 +55,11 @@ def with_fingerprint(df: DataFrame, text: str = "text", size: int = SHINGLE_WORD
     return df.withColumn("fingerprint", _majority_bits(shingle_hashes(text, size))).drop("_words")
 
 
-def _neighbour_steps(segments: int, radius: int) -> list[int]:
-    """Differences between the keys of tiles to compare, each pair of tiles once."""
-    steps = [d for d in product(range(-radius, radius + 1), repeat=segments) if sum(map(abs, d)) <= radius]
-    return [sum(x << (8 * i) for i, x in enumerate(d)) for d in steps if d >= (0,) * segments]
-
-
-def _tile_key(fingerprint: Column, segments: int) -> Column:
-    """The segments' population counts, a byte each; no count comes near 128, so keys of neighbours never mix."""
-    bits = 64 // segments
-    counts = [F.bit_count(F.shiftrightunsigned(fingerprint, bits * i).bitwiseAND(F.lit((1 << bits) - 1)))
-              .cast("long") for i in range(segments)]
-    key = counts[0]
-    for i, count in enumerate(counts[1:], 1):
-        key = key + F.shiftleft(count, 8 * i)
-    return key
+def _block_keys(fingerprint: Column, blocks: int) -> list[Column]:
+    """A key per block of bits: its number and its value. Fingerprints with fewer differing bits than blocks share one."""
+    ends = [64 * i // blocks for i in range(blocks + 1)]
+    return [F.shiftleft(F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)), 4) + i
+            for i, (low, high) in enumerate(zip(ends, ends[1:], strict=False))]
 
 
 def _forest(near: np.ndarray) -> list[tuple[int, int]]:
@@ -89,24 +77,26 @@ def _forest(near: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(members.tolist(), roots[members].tolist(), strict=True))
 
 
-def near_links(fingerprints: DataFrame, radius: int = MAX_BITS, segments: int = 4) -> DataFrame:
+def near_links(fingerprints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits of each other.
 
     ``fingerprints`` has one column ``fingerprint`` without repeats. Each pair of
     tiles gives a spanning forest of its links, so a dense group costs as many
     rows as it has members and not as many as it has pairs.
     """
-    keyed = fingerprints.withColumn("_tile", _tile_key(F.col("fingerprint"), segments))
-    sizes = keyed.groupBy("_tile").agg(F.ceil(F.count("*") / TILE).alias("_parts"))
-    tiles = (keyed.join(sizes, "_tile")
-             .withColumn("_part", F.pmod(F.xxhash64("fingerprint"), "_parts"))
-             .groupBy("_tile", "_part").agg(F.collect_list("fingerprint").alias("_prints")))
+    keyed = fingerprints.select("fingerprint", F.bit_count("fingerprint").alias("_ones"),
+                                F.explode(F.array(*_block_keys(F.col("fingerprint"), radius + 1))).alias("_block"))
+    shared = keyed.groupBy("_block").count().where("count > 1").select("_block")
+    tile = ["_block", "_ones"]
+    keyed = materialize(keyed.join(shared, "_block"), "fingerprint-blocks")
+    sizes = keyed.groupBy(*tile).agg(F.ceil(F.count("*") / TILE).alias("_parts"))
+    tiles = (keyed.join(sizes, tile).withColumn("_part", F.pmod(F.xxhash64("fingerprint"), "_parts"))
+             .groupBy(*tile, "_part").agg(F.collect_list("fingerprint").alias("_prints")))
     tiles = materialize(tiles, "fingerprint-tiles")
-    steps = F.array(*map(F.lit, _neighbour_steps(segments, radius))).cast("array<bigint>")
-    left = tiles.select(F.explode(F.transform(steps, lambda s: F.col("_tile") + s)).alias("_tile"),
-                        F.col("_tile").alias("_from"), F.col("_part").alias("_from_part"), F.col("_prints").alias("_a"))
-    pairs = left.join(tiles, "_tile").where(
-        (F.col("_from") != F.col("_tile")) | (F.col("_from_part") <= F.col("_part"))).select("_a", F.col("_prints").alias("_b"))
+    left = tiles.select("_block", F.explode(F.sequence(F.col("_ones"), F.col("_ones") + radius)).alias("_ones"),
+                        F.col("_ones").alias("_from"), F.col("_part").alias("_from_part"), F.col("_prints").alias("_a"))
+    pairs = left.join(tiles, tile).where(
+        (F.col("_from") != F.col("_ones")) | (F.col("_from_part") <= F.col("_part"))).select("_a", F.col("_prints").alias("_b"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -132,8 +122,7 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     """
     prints = materialize(with_fingerprint(df.select(id_column, text), text, size).drop(text), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(id_column).alias("_first")), "distinct-fingerprints")
-    segments = 4 if distinct.count() < FINE_TILES_FROM else 8
-    groups = connected_components(near_links(distinct.select("fingerprint"), radius, segments))
+    groups = connected_components(near_links(distinct.select("fingerprint"), radius))
     grouped = distinct.join(groups, distinct["fingerprint"] == groups["vertex"], "left").select(
         "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_group"))
     first = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
