@@ -62,9 +62,9 @@ def mix_sources(df: DataFrame, weights: DataFrame | None = None, source: str = "
     out, which is how a source shrinks; so are sources without any text.
     """
     # A row per source: written first, so that Spark sees its size and broadcasts it only if it is small.
-    rates = materialize(repetition_rates(df, weights, source, text, total), "source-rates")
+    rates = materialize(repetition_rates(df, weights, source, text, total).withColumnRenamed("steps", "_steps"), "source-rates")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text), 11) * F.lit(2.0**-53)
-    copies = F.size(F.filter("steps", lambda p: p <= draw))
+    copies = F.size(F.filter("_steps", lambda p: p <= draw))
     mixed = (df.drop("copy", "rate").join(rates, F.col(source).eqNullSafe(F.col("_source")))
              .withColumn("_copies", copies).where("_copies > 0")
              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))

@@ -187,4 +187,5 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> Da
 
 
 def _margin(trees: GBTClassificationModel, df: DataFrame) -> DataFrame:
-    return trees.transform(df).withColumn("_margin", F.get(vector_to_array("rawPrediction"), F.lit(1)))
+    named = trees.copy().setPredictionCol("_class").setRawPredictionCol("_raw").setProbabilityCol("_probability")
+    return named.transform(df).withColumn("_margin", F.get(vector_to_array("_raw"), F.lit(1)))
