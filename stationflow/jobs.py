@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import (
-    approx, audit, clustering, forecasting, geo, indicators, loader, profiles, quality, ranking, rollups,
+    approx, audit, clustering, demand, forecasting, geo, indicators, loader, profiles, quality, ranking, rollups,
     sequences, topic,
 )
 from stationflow.operators.loader import rejected
@@ -296,6 +296,17 @@ def station_nearest_available(spark: SparkSession, data_dir: str, as_of=AS_OF,
     return geo.nearest_available(_snapshots(spark, data_dir), as_of, radius_m)
 
 
+def unmet_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals lost while a station was empty and returns lost while it was full, per day."""
+    return demand.unmet_demand(_snapshots(spark, data_dir))
+
+
+def area_service_level(spark: SparkSession, data_dir: str, radius_m: float = 1000.0) -> DataFrame:
+    """How often neither a station nor any within walking distance had a bike, or a free dock, per day."""
+    shared_root(spark)
+    return demand.area_service_level(_snapshots(spark, data_dir), radius_m)
+
+
 # --- sketches -------------------------------------------------------------------
 
 def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
