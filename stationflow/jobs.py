@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import (
-    approx, audit, clustering, demand, forecasting, geo, indicators, loader, profiles, quality, ranking, rollups,
-    sequences, topic,
+    approx, audit, clustering, demand, faults, fleet, forecasting, geo, indicators, loader, profiles, quality, ranking,
+    rollups, sequences, topic,
 )
 from stationflow.operators.loader import rejected
 from stationflow.operators.ranking import RANKING_COLUMNS
@@ -296,6 +296,24 @@ def station_nearest_available(spark: SparkSession, data_dir: str, as_of=AS_OF,
     return geo.nearest_available(_snapshots(spark, data_dir), as_of, radius_m)
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Bikes to move from fuller stations to emptier ones, the shortest ways first."""
+    shared_root(spark)
+    return fleet.rebalancing_plan(_snapshots(spark, data_dir), as_of)
+
+
+def overnight_fleet_plan(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Bikes to leave at each station overnight so that the fewest rentals and returns fail by day."""
+    shared_root(spark)
+    return fleet.overnight_fleet_plan(_snapshots(spark, data_dir), as_of)
+
+
+def open_station_faults(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Stations that need the maintenance crew now, with each fault and its start."""
+    shared_root(spark)
+    return faults.open_station_faults(_snapshots(spark, data_dir), as_of)
+
+
 def unmet_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals lost while a station was empty and returns lost while it was full, per day."""
     return demand.unmet_demand(_snapshots(spark, data_dir))

@@ -37,14 +37,18 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
-def _live_stations(snapshots: DataFrame, as_of, freshness: dt.timedelta) -> DataFrame:
-    """Latest state of stations seen within `freshness`, in service, with coordinates."""
+def live_stations(snapshots: DataFrame, as_of, freshness: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Latest state of stations seen within `freshness` and in service."""
     since = ts_lit(as_of) - F.make_dt_interval(secs=F.lit(freshness.total_seconds()))
-    cols = ["collected_at", "station_status", "bikes_available", "docks_available", "latitude", "longitude"]
+    cols = ["collected_at", "station_status", "bikes_available", "docks_available", "capacity", "latitude", "longitude"]
     latest = newest_per_key(snapshots.filter(F.col("collected_at") >= since), ["station_code"],
                             [F.col("collected_at")], cols)
-    return latest.filter((F.col("station_status") == STATUS_IN_SERVICE) &
-                         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return latest.filter(F.col("station_status") == STATUS_IN_SERVICE)
+
+
+def placed(stations: DataFrame) -> DataFrame:
+    """The stations whose coordinates are known."""
+    return stations.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def _with_cube(stations: DataFrame, radius_m: float) -> DataFrame:
@@ -77,7 +81,7 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFram
 def rebalancing_pairs(snapshots: DataFrame, as_of, radius_m: float = 1500.0,
                       freshness: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
     """Ordered pairs (saturated station, empty station) within `radius_m` of each other."""
-    live = _live_stations(snapshots, as_of, freshness).select(
+    live = placed(live_stations(snapshots, as_of, freshness)).select(
         "station_code", "latitude", "longitude", "bikes_available", "docks_available")
     full = live.filter(F.col("docks_available") == 0)
     empty = live.filter(F.col("bikes_available") == 0)
@@ -94,7 +98,7 @@ def nearest_available(snapshots: DataFrame, as_of, radius_m: float = 1000.0,
     Candidates are all live stations within `radius_m` (ties in distance go
     to the smaller code); a station without one gets nulls.
     """
-    live = _live_stations(snapshots, as_of, freshness).select(
+    live = placed(live_stations(snapshots, as_of, freshness)).select(
         "station_code", "latitude", "longitude", "bikes_available", "docks_available")
 
     def nearest(targets: DataFrame, label: str) -> DataFrame:
