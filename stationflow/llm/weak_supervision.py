@@ -3,8 +3,9 @@
 Each rule looks at one trait of a text and votes good (1), bad (-1) or abstains
 (0). Expectation-maximisation over all documents estimates how often each rule
 gives each vote on good and on bad texts, without any labels; a document is
-judged by the posterior probability that it is good. A text with one flaw that
-good texts never show goes, and one with a borderline measure stays.
+judged by the posterior probability that it is good. No vote decides by itself:
+a bad vote of a rule that mostly flags texts without other flaws is outvoted,
+and one that good texts hardly ever get outweighs several good ones.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PCT = 30
 EM_ROUNDS = 50
-#: A bad vote is taken to be right at least this often. Without a bound, a flaw that few other rules
-#: notice would be explained away as a habit of good texts.
-MIN_ACCURACY = 0.9
+#: What is assumed of a rule's bad votes beforehand: how often they are right, and the weight of this guess
+#: against the texts that it flags. It is small, so the texts decide.
+ASSUMED_ACCURACY = 0.9
+ASSUMPTION_WEIGHT = 0.05
+#: Share of all texts, and of each vote, that is added to avoid zero rates. Shares act alike on few texts and many.
+SMOOTHING = 1e-5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
             "n_letters", "n_stops", "n_distinct_words")
 
@@ -101,28 +105,31 @@ def _rates(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[dic
     """EM over (votes, count) patterns: prior log-odds, and per rule each vote's rate on good and bad texts."""
     n_rules = len(patterns[0][0]) if patterns else 0
     good = [0.05 if -1 in votes else 0.95 for votes, _ in patterns]
-    prior, rates = 0.0, []
-    for _ in range(EM_ROUNDS):
-        weight = (1.0 + sum(g * n for g, (_, n) in zip(good, patterns, strict=True)),
-                  1.0 + sum((1 - g) * n for g, (_, n) in zip(good, patterns, strict=True)))
+    prior, rates, least = 0.0, [], SMOOTHING * sum(n for _, n in patterns)
+    for _ in range(EM_ROUNDS if patterns else 0):
+        weight = (least + sum(g * n for g, (_, n) in zip(good, patterns, strict=True)),
+                  least + sum((1 - g) * n for g, (_, n) in zip(good, patterns, strict=True)))
         prior = math.log(weight[0] / weight[1])
         rates = []
         for rule in range(n_rules):
-            seen = {vote: [0.1, 0.1] for vote in (-1, 0, 1)}
+            seen = {vote: [SMOOTHING * w for w in weight] for vote in (-1, 0, 1)}
             for g, (votes, n) in zip(good, patterns, strict=True):
                 seen[votes[rule]][0] += g * n
                 seen[votes[rule]][1] += (1 - g) * n
-            flagged = sum(seen[-1])
-            seen[-1] = [min(seen[-1][0], (1 - MIN_ACCURACY) * flagged), max(seen[-1][1], MIN_ACCURACY * flagged)]
-            rates.append({vote: (a / (weight[0] + 0.3), b / (weight[1] + 0.3)) for vote, (a, b) in seen.items()})
+            assumed = ASSUMPTION_WEIGHT * sum(seen[-1])
+            seen[-1] = [(votes + assumed * share) / (1 + ASSUMPTION_WEIGHT)
+                        for votes, share in zip(seen[-1], (1 - ASSUMED_ACCURACY, ASSUMED_ACCURACY), strict=True)]
+            rates.append({vote: (a / weight[0], b / weight[1]) for vote, (a, b) in seen.items()})
         good = [1 / (1 + math.exp(-max(-500, min(500, prior + sum(
             math.log(rates[i][v][0] / rates[i][v][1]) for i, v in enumerate(votes)))))) for votes, _ in patterns]
     return prior, rates
 
 
-def judge_quality(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def judge_quality(df: DataFrame, id_column: str = "doc_id", text: str = "text",
+                  rules: dict[str, Column] | None = None) -> DataFrame:
     """One row per document: its measures, ``p_good``, ``base_failed`` and ``kept``.
 
+    ``rules`` gives other votes (1, 0 or -1) on the measures than :func:`rule_votes`.
     ``base_failed`` marks fewer than 20 words or over 30 % repeated words. The
     rules' rates are learned from all other documents, which are kept when their
     posterior is at least one half. An empty table gives
@@ -130,8 +137,8 @@ def judge_quality(df: DataFrame, id_column: str = "doc_id", text: str = "text")
     """
     measures = materialize(text_measures(df, id_column, text), "text-measures")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words"))
-    votes = rule_votes()
-    # At most 3 ** 6 vote patterns reach the driver, however many documents there are.
+    votes = rules or rule_votes()
+    # At most 3 ** len(votes) patterns reach the driver, however many documents there are.
     patterns = [(tuple(row)[:-1], row["n"]) for row in
                 measures.where(~failed).select(*(v.alias(k) for k, v in votes.items())).groupBy(*votes).agg(F.count("*").alias("n"))
                 .collect()]
