@@ -7,6 +7,7 @@ aggregation; distinct counts are exact unless the name says approximate.
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -261,7 +262,7 @@ def occupancy_anomalies(snapshots: DataFrame, min_cells: int = 3, z_limit: float
     rate). The baseline of a cell is the other cells of its station, weekday
     and hour: leave-one-out count, sum and sum of squares come from group
     totals minus the cell, all in exact decimal(38,0) arithmetic, so
-    "sigma > 0" and "|m - mu| > 3 sigma" are decided exactly. Only the
+    "sigma > 0" and "|m - mu| > z_limit * sigma" are decided exactly. Only the
     reported mu, sigma and z are floating point.
     """
     scale = 10 ** 8  # fixed-point digits beyond the 4 of an occupancy unit
@@ -285,7 +286,8 @@ def occupancy_anomalies(snapshots: DataFrame, min_cells: int = 3, z_limit: float
     mu = s1.cast("double") / n1.cast("double") / unit
     sigma = F.sqrt(var_num.cast("double")) / n1.cast("double") / unit
     mean = F.col("s").cast("double") / F.col("n").cast("double") / 10000.0
-    flagged = j.filter((F.col("gn") - 1 >= min_cells) & (var_num > 0) &
-                       (dev_num * dev_num > F.lit(z_limit * z_limit).cast("decimal(38,0)") * var_num))
+    limit = Fraction(str(z_limit)) ** 2
+    over, under = (F.lit(n).cast("decimal(38,0)") for n in (limit.numerator, limit.denominator))
+    flagged = j.filter((F.col("gn") - 1 >= min_cells) & (var_num > 0) & (under * dev_num * dev_num > over * var_num))
     return flagged.select(KEY, "hour_bucket", mean.alias("mean_occupancy"), mu.alias("baseline_mean"),
                           sigma.alias("baseline_std"), ((mean - mu) / sigma).alias("z"))

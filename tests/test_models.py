@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationflow import jobs
+from stationflow.operators import profiles
+from stationflow.sources.tables import read_snapshots
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +61,8 @@ def test_usage_clusters_match_plain_kmeans(spark, sf_dir, rows):
                             abs_tol=1e-12)
 
 
-def test_occupancy_anomalies_match_brute_force(spark, sf_dir, rows):
+@pytest.mark.parametrize("z_limit", [3.0, 2.5])
+def test_occupancy_anomalies_match_brute_force(spark, sf_dir, rows, z_limit):
     cells = defaultdict(lambda: [0, 0])
     for r in rows:
         if r["occupancy_rate"] is not None:
@@ -78,10 +81,11 @@ def test_occupancy_anomalies_match_brute_force(spark, sf_dir, rows):
                 continue
             mu = sum(others) / len(others)
             var = sum((v - mu) ** 2 for v in others) / len(others)
-            # Exact test of |m - mu| > 3 sigma: compare squares of fractions.
-            if var > 0 and (m - mu) ** 2 > 9 * var:
+            # Exact test of |m - mu| > z_limit * sigma: compare squares of fractions.
+            if var > 0 and (m - mu) ** 2 > Fraction(z_limit) ** 2 * var:
                 want[(code, hb)] = (float(m), float(mu), math.sqrt(float(var)))
-    got = {(r.station_code, _utc(r.hour_bucket)): r for r in jobs.occupancy_anomalies(spark, sf_dir).collect()}
+    got = {(r.station_code, _utc(r.hour_bucket)): r
+           for r in profiles.occupancy_anomalies(read_snapshots(spark, sf_dir), z_limit=z_limit).collect()}
     assert set(got) == set(want)
     for k, (m, mu, sd) in want.items():
         r = got[k]
