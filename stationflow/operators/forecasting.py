@@ -1,11 +1,11 @@
 """One-hour-ahead forecasts per station: available bikes and the risk of being empty.
 
 Labels: the label of a row at time t is the same station's row collected in
-[t + 55 min, t + 65 min] closest to t + 60 min, the earlier one on a tie. It
-is found with two as-of lookups on a merged timeline of data rows and query
-points (t + 60 min): the last data row at or before the query point and the
-first one at or after it, each a chunked carry-forward (see
-``operators.sequences``), so no station's rows are paired with each other.
+[t + 55 min, t + 65 min] closest to t + 60 min, the earlier one on a tie. Each
+row takes part twice, as data and as a query point (t + 60 min), in hourly
+chunks of its station; data close to a chunk's border is also put into the
+neighbouring chunk, so every query point finds its label in its own chunk. The
+rows are shuffled once, and no station's rows are paired with each other.
 
 Models blend the present with the station's usual state one hour later.
 History statistics per station and hour of day (median bikes, share of empty
@@ -28,14 +28,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.timecols import ts_lit
-from stationflow.operators.sequences import carry_last
 
 HORIZON = dt.timedelta(minutes=60)
 TOLERANCE = dt.timedelta(minutes=5)
+CHUNK = dt.timedelta(hours=1)
 
 
 def _secs(delta: dt.timedelta) -> Column:
@@ -45,34 +45,36 @@ def _secs(delta: dt.timedelta) -> Column:
 def labelled_rows(snapshots: DataFrame, horizon: dt.timedelta = HORIZON,
                   tolerance: dt.timedelta = TOLERANCE) -> DataFrame:
     """Rows with their label row: label_at, label_bikes (rows without a label dropped)."""
-    rows = snapshots.select("station_code", "collected_at", "bikes_available", "capacity",
-                            F.col("snapshot_id"))
-    data = rows.select("station_code", F.col("collected_at").alias("_t"), F.lit(0).alias("_kind"),
-                       F.col("snapshot_id").alias("_id"),
-                       F.struct(F.col("collected_at").alias("at"), F.col("bikes_available").alias("bikes"))
-                       .alias("_payload"))
-    queries = rows.select("station_code", (F.col("collected_at") + _secs(horizon)).alias("_t"),
-                          F.lit(1).alias("_kind"), F.col("snapshot_id").alias("_id"),
-                          F.lit(None).cast("struct<at:timestamp,bikes:int>").alias("_payload"))
-    timeline = data.unionByName(queries)
-    hour = F.date_trunc("hour", F.col("_t"))
-    fwd = carry_last(timeline, "station_code", hour, [F.col("_t"), F.col("_kind"), F.col("_id")],
-                     F.col("_payload"), "_before", inclusive=True)
-    bwd = carry_last(fwd, "station_code", -F.unix_micros(hour),
-                     [-F.unix_micros(F.col("_t")), F.col("_kind"), -F.col("_id")],
-                     F.col("_payload"), "_after", inclusive=True)
-    q = bwd.filter(F.col("_kind") == 1)
-    tol_us = int(tolerance / dt.timedelta(microseconds=1))
-    target_us = F.unix_micros(F.col("_t"))
-    d_before = target_us - F.unix_micros(F.col("_before.at"))
-    d_after = F.unix_micros(F.col("_after.at")) - target_us
+    us = dt.timedelta(microseconds=1)
+    tol_us = tolerance // us
+
+    def chunk(micros: Column) -> Column:
+        return F.floor(micros / F.lit(CHUNK // us)).cast("long")
+
+    at = F.unix_micros("collected_at")
+    places = F.concat(
+        F.transform(F.sequence(chunk(at - tol_us), chunk(at + tol_us)),
+                    lambda c: F.struct(c.alias("chunk"), F.lit(False).alias("query"))),
+        F.array(F.struct(chunk(at + horizon // us).alias("chunk"), F.lit(True).alias("query"))))
+    timeline = (snapshots.filter(F.col("station_code").isNotNull())
+                .select("station_code", "collected_at", "bikes_available", "capacity", "snapshot_id",
+                        F.explode(places).alias("_place"))
+                .select("*", "_place.*").drop("_place")
+                .withColumn("_us", at + F.when(F.col("query"), horizon // us).otherwise(0)))
+    reading = F.when(~F.col("query"), F.struct(F.col("collected_at").alias("at"), F.col("bikes_available").alias("bikes")))
+    station = Window.partitionBy("station_code", "chunk")
+    # At equal times data comes before the query points, whichever way the time runs.
+    before = station.orderBy("_us", "query", "snapshot_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = station.orderBy(-F.col("_us"), "query", -F.col("snapshot_id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = timeline.select("*", F.last(reading, ignorenulls=True).over(before).alias("_before"),
+                            F.last(reading, ignorenulls=True).over(after).alias("_after")).filter("query")
+    d_before = F.col("_us") - F.unix_micros(F.col("_before.at"))
+    d_after = F.unix_micros(F.col("_after.at")) - F.col("_us")
     ok_before = F.col("_before").isNotNull() & (d_before <= tol_us)
     ok_after = F.col("_after").isNotNull() & (d_after <= tol_us)
     label = (F.when(ok_before & (~ok_after | (d_before <= d_after)), F.col("_before"))
              .when(ok_after, F.col("_after")))
-    labels = q.select("station_code", F.col("_id").alias("snapshot_id"), label.alias("_label")) \
-        .filter(F.col("_label").isNotNull())
-    return (rows.join(labels, ["station_code", "snapshot_id"])
+    return (found.withColumn("_label", label).filter(F.col("_label").isNotNull())
             .select("station_code", "collected_at", "bikes_available", "capacity",
                     F.col("_label.at").alias("label_at"), F.col("_label.bikes").alias("label_bikes")))
 
@@ -99,7 +101,8 @@ def usual_state(snapshots: DataFrame, cutoff) -> DataFrame:
 def _with_usual(snapshots: DataFrame, cutoff) -> DataFrame:
     labelled = labelled_rows(snapshots).withColumn(
         "target_hour", F.hour(F.col("collected_at") + _secs(HORIZON)))
-    return labelled.join(usual_state(snapshots, cutoff), ["station_code", "target_hour"], "left")
+    # At most 24 rows per station, so the labelled rows stay where they are.
+    return labelled.join(F.broadcast(usual_state(snapshots, cutoff)), ["station_code", "target_hour"], "left")
 
 
 def _best_weight(train: DataFrame, loss) -> float:

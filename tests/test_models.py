@@ -9,9 +9,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow import jobs
-from stationflow.operators import profiles
+from stationflow.operators import forecasting, profiles
 from stationflow.sources.tables import read_snapshots
 
 
@@ -280,3 +281,17 @@ def test_hourly_rebalancing_need(spark, sf_dir, rows):
         assert abs(r.surplus_bikes - float(sur)) <= 0.05 + 1e-9
         assert abs(r.deficit_bikes - float(dfc)) <= 0.05 + 1e-9
         assert abs(r.bikes_to_move - float(min(sur, dfc))) <= 0.05 + 1e-9
+
+
+def test_labels_take_one_shuffle_and_are_found_across_hours(spark):
+    # (minute, bikes) of one station: labels before, at and after the full hour, a tie, and none in reach.
+    minutes = [(0, 1), (2, 2), (55, 3), (58, 4), (62, 5), (118, 6), (126, 7), (300, 8)]
+    rows = [(i, "a", m * 60, bikes, 20) for i, (m, bikes) in enumerate(minutes)]
+    snaps = spark.createDataFrame(rows, "snapshot_id long, station_code string, s long, bikes_available int, capacity int") \
+        .withColumn("collected_at", F.timestamp_seconds("s"))
+    labelled = forecasting.labelled_rows(snaps)
+    got = {r.bikes_available: r.label_bikes for r in labelled.collect()}
+    # Minute 0 looks for 60 (58 and 62 tie: the earlier), 2 for 62, 55 for 115 (118), 58 for 118, 62 for 122 (118 and 126 tie).
+    assert got == {1: 4, 2: 5, 3: 6, 4: 6, 5: 6}
+    plan = labelled._jdf.queryExecution().sparkPlan().toString() + labelled._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
