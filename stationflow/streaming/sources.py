@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.schemas import RECORD_SCHEMA, SNAPSHOT_SCHEMA
 
+#: Size of the snapshot files that one batch takes at most (a single larger file is taken whole).
+MAX_BATCH_BYTES = 256 * 1024**2
+
 
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
                   max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -49,8 +52,15 @@ def landed_records(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def landed_snapshots(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored snapshots arriving as Parquet files."""
+    """Stored snapshots arriving as Parquet files.
+
+    A batch takes the files that have arrived, up to `MAX_BATCH_BYTES` unless a
+    number of files is given: each batch has fixed costs, so a backlog of many
+    small files must not take a batch per file.
+    """
     reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     return reader.parquet(stream_path(spark, path))

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow import jobs
 from stationflow.operators import rollups
 from stationflow.operators.loader import latest_from_history
 from stationflow.plans import ingest as ingest_plan
@@ -118,3 +119,16 @@ def test_replayed_monitor_batch_changes_nothing(spark, sf_dir):
     first = _rows(monitors.hourly_result(wh), rollups.HOURLY_COLUMNS)
     monitors.hourly_batch(wh, part, 0)
     assert _rows(monitors.hourly_result(wh), rollups.HOURLY_COLUMNS) == first
+
+
+def test_backlog_of_small_files_takes_few_batches_and_files(spark, sf_dir, monkeypatch):
+    root = new_run_folder(spark, "backlog")
+    snaps = read_snapshots(spark, sf_dir)
+    snaps.repartition(12).write.parquet(os.path.join(root, "data", "station_snapshots.parquet"))
+    monkeypatch.setattr(jobs, "new_run_folder", lambda spark, name: os.path.join(root, name))
+    got = jobs.hourly_stats_stream(spark, os.path.join(root, "data"))
+    want = rollups.hourly_station_stats(snaps)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    stored = spark.read.parquet(os.path.join(root, "hourly-stream", "rows"))
+    assert stored.select("batch_id").distinct().count() == 1
+    assert len(stored.inputFiles()) == stored.select("collected_date").distinct().count()
