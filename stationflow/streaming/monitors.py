@@ -48,7 +48,9 @@ def _store_rows(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         dates = [r[0] for r in rows.select("collected_date").distinct().collect()]
         stored = existing.filter(F.col("collected_date").isin(dates)).select("snapshot_id")
         rows = rows.join(stored, "snapshot_id", "left_anti")
-    rows.write.mode("append").partitionBy("collected_date").parquet(wh.path("rows"))
+    # Few files per date: a batch of many dates would otherwise write one for each date in every task.
+    (rows.hint("rebalance", "collected_date").write.mode("append")
+     .partitionBy("collected_date").parquet(wh.path("rows")))
 
 
 def _rows(wh: Warehouse) -> DataFrame:
