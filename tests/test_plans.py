@@ -3,6 +3,7 @@
 import pytest
 
 from stationflow import jobs
+from stationflow.operators.latest import newest_per_key
 
 WINDOWED = [
     ("network_overview", jobs.network_overview),
@@ -50,3 +51,12 @@ def test_no_python_in_plan(spark, sf_dir, name, job):
 def test_grouped_reports_aggregate_before_the_shuffle(spark, sf_dir):
     plan = _plan(jobs.hourly_station_stats(spark, sf_dir))
     assert "partial_sum" in plan and "Exchange hashpartitioning" in plan
+
+
+def test_newest_row_is_picked_among_the_rows_of_its_time(spark):
+    rows = spark.sql("""select * from values ('a', 5, 1), ('a', 5, 2), ('a', 4, 9), ('b', 1, 3), ('c', null, 4), (null, 7, 5), (null, 6, 8)
+                        as t (station_code, at, id)""")
+    found = newest_per_key(rows, ["station_code"], ["at", "id"], ["at", "id"])
+    assert {tuple(r) for r in found.collect()} == {("a", 5, 2), ("b", 1, 3), ("c", None, 4), (None, 7, 5)}
+    # Sorting whole rows needs memory for all that it is given.
+    assert "LeftSemi" in _plan(found).split("max_by")[-1]
