@@ -3,7 +3,10 @@
 import pytest
 
 from stationflow import jobs
+from stationflow.operators import loader
 from stationflow.operators.latest import newest_per_key
+from stationflow.plans.ingest import decode_records
+from stationflow.sources.tables import read_messages
 
 WINDOWED = [
     ("network_overview", jobs.network_overview),
@@ -53,6 +56,11 @@ def test_grouped_reports_aggregate_before_the_shuffle(spark, sf_dir):
     assert "partial_sum" in plan and "Exchange hashpartitioning" in plan
 
 
+def test_messages_are_parsed_once(spark, sf_dir):
+    rejects = loader.rejected(decode_records(read_messages(spark, sf_dir))).select("offset", "station_code", "reasons")
+    assert rejects._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_newest_row_is_picked_among_the_rows_of_its_time(spark):
     rows = spark.sql("""select * from values ('a', 5, 1), ('a', 5, 2), ('a', 4, 9), ('b', 1, 3), ('c', null, 4), (null, 7, 5), (null, 6, 8)
                         as t (station_code, at, id)""")
