@@ -59,6 +59,7 @@ def test_grouped_reports_aggregate_before_the_shuffle(spark, sf_dir):
 def test_messages_are_parsed_once(spark, sf_dir):
     rejects = loader.rejected(decode_records(read_messages(spark, sf_dir))).select("offset", "station_code", "reasons")
     assert rejects._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert "from_json" not in jobs.ingest_run_counts(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_newest_row_is_picked_among_the_rows_of_its_time(spark):
