@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators import indicators, loader, rollups, sequences
+from stationflow.operators.latest import rows_of_newest_time
 from stationflow.plans.warehouse import Warehouse
 from stationflow.schemas import SNAPSHOT_COLUMNS
 
@@ -102,7 +103,8 @@ def hourly_result(wh: Warehouse) -> DataFrame:
 
 def latest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     stamp = F.current_timestamp()
-    rows = batch.select(*SNAPSHOT_COLUMNS).withColumn("arrival", F.col("snapshot_id"))
+    newest = rows_of_newest_time(batch.select(*SNAPSHOT_COLUMNS), ["station_code"], F.col("collected_at"))
+    rows = newest.withColumn("arrival", F.col("snapshot_id"))
     current = wh.latest()
     if current is None:
         current = wh.spark.createDataFrame([], loader.latest_from_history(batch).schema)

@@ -1,12 +1,16 @@
 """Physical plans: windowed reports push their time filter into the scan, and nothing runs in Python."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow import jobs
 from stationflow.operators import loader
 from stationflow.operators.latest import newest_per_key
 from stationflow.plans.ingest import decode_records
-from stationflow.sources.tables import read_messages
+from stationflow.plans.warehouse import Warehouse
+from stationflow.session import new_run_folder
+from stationflow.sources.tables import read_messages, read_snapshots
+from stationflow.streaming import monitors
 
 WINDOWED = [
     ("network_overview", jobs.network_overview),
@@ -69,3 +73,12 @@ def test_newest_row_is_picked_among_the_rows_of_its_time(spark):
     assert {tuple(r) for r in found.collect()} == {("a", 5, 2), ("b", 1, 3), ("c", None, 4), (None, 7, 5)}
     # Sorting whole rows needs memory for all that it is given.
     assert "LeftSemi" in _plan(found).split("max_by")[-1]
+
+
+def test_latest_stream_merges_only_the_newest_rows_of_a_batch(spark, sf_dir, monkeypatch):
+    given, merge = [], loader.merge_latest
+    monkeypatch.setattr(loader, "merge_latest", lambda current, rows, at: given.append(rows.count()) or merge(current, rows, at))
+    snapshots = read_snapshots(spark, sf_dir)
+    monitors.latest_batch(Warehouse(spark, new_run_folder(spark, "latest-batch")), snapshots, 0)
+    newest = snapshots.groupBy("station_code").agg(F.max("collected_at").alias("collected_at"))
+    assert given == [snapshots.join(newest, ["station_code", "collected_at"]).count()]
