@@ -66,6 +66,13 @@ def test_messages_are_parsed_once(spark, sf_dir):
     assert "from_json" not in jobs.ingest_run_counts(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_records_are_shuffled_before_they_are_sorted(spark, sf_dir):
+    read = _plan(decode_records(read_messages(spark, sf_dir))).split("Exchange hashpartitioning(topic")
+    assert len(read) == 2 and "Sort" in read[0]
+    # What a task reads before the shuffle is a part of a file, however many records that holds.
+    assert "Sort" not in read[1]
+
+
 def test_newest_row_is_picked_among_the_rows_of_its_time(spark):
     rows = spark.sql("""select * from values ('a', 5, 1), ('a', 5, 2), ('a', 4, 9), ('b', 1, 3), ('c', null, 4), (null, 7, 5), (null, 6, 8)
                         as t (station_code, at, id)""")
