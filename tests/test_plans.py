@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stationflow import jobs
 from stationflow.operators import loader
 from stationflow.operators.latest import newest_per_key
-from stationflow.plans.ingest import decode_records
+from stationflow.plans.ingest import decode_pages, decode_records
 from stationflow.plans.warehouse import Warehouse
 from stationflow.session import new_run_folder
-from stationflow.sources.tables import read_messages, read_snapshots
+from stationflow.sources.tables import read_messages, read_pages, read_snapshots
 from stationflow.streaming import monitors
 
 WINDOWED = [
@@ -73,6 +73,11 @@ def test_records_are_shuffled_before_they_are_sorted(spark, sf_dir):
     assert "Sort" not in read[1]
 
 
+def test_messages_of_pages_are_shuffled_before_they_are_decoded(spark, sf_dir):
+    read = _plan(decode_pages(read_pages(spark, sf_dir))).split("Exchange hashpartitioning(page_id")
+    assert len(read) == 2 and "from_json" in read[0] and "from_json" not in read[1]
+
+
 def test_newest_row_is_picked_among_the_rows_of_its_time(spark):
     rows = spark.sql("""select * from values ('a', 5, 1), ('a', 5, 2), ('a', 4, 9), ('b', 1, 3), ('c', null, 4), (null, 7, 5), (null, 6, 8)
                         as t (station_code, at, id)""")
