@@ -24,7 +24,7 @@ from stationflow.plans.warehouse import Warehouse
 
 
 #: Records loaded at a time unless a stream is told otherwise.
-MAX_RECORDS = 500_000
+MAX_RECORDS = 4_000_000
 #: A slice is made of whole blocks of neighbouring offsets, each this part of the largest slice.
 BLOCKS = 8
 
